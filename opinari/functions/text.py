@@ -53,10 +53,11 @@ def _accent_table() -> tuple[str, str]:
     A character is folded when its canonical decomposition is one ASCII letter
     followed only by combining marks (acute, grave, circumflex, tilde, diaeresis,
     cedilla, ring, caron, ...). The Latin-1 Supplement and Latin Extended-A/B
-    blocks hold every such letter used by Spanish and the other Western languages.
+    blocks, and Latin Extended Additional, hold every such letter used by Spanish
+    and the other languages written in Latin script.
     """
     src, dst = [], []
-    for code in range(0x00C0, 0x0250):
+    for code in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(code)
         parts = unicodedata.normalize("NFD", ch)
         base, marks = parts[:1], parts[1:]

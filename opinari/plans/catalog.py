@@ -244,3 +244,12 @@ def model_save_load(spark: SparkSession, tables_dir: str, model_version: str = D
     path = f"{scratch_path(spark, 'saved-models')}/{model_version}"
     return modeling.compare_reloaded(spark, ws.model, path, predict_requests(spark, tables_dir))
 
+
+
+def backfill_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many comments fall in each predicted class and on each day, after a backfill."""
+    from opinari.sources.predictions import read_predictions
+    ws = workspace(spark, tables_dir)
+    root = f"{ws.root}/predictions"
+    scoring.backfill_predictions(spark, ws.bronze_path, root, model_path=ws.model_path)
+    return aggregates.prediction_stats(read_predictions(spark, root))

@@ -16,6 +16,11 @@ from opinari.schemas import CSV_COMMENT
 FILE_COL = "_file"
 SPLIT_COL = "_split"
 
+# Spark reads a quoted empty field as its ``emptyValue`` and then turns any value
+# equal to ``nullValue`` (also empty by default) into null. Reading quoted empties
+# as a NUL character keeps them apart; they are turned back into "" afterwards.
+_EMPTY_MARK = "\u0000"
+
 
 def read_comment_csv(spark: SparkSession, path: str | list[str], multi_line: bool = True,
                      schema=CSV_COMMENT, glob: str = "*.csv") -> DataFrame:
@@ -35,10 +40,14 @@ def read_comment_csv(spark: SparkSession, path: str | list[str], multi_line: boo
           .option("ignoreLeadingWhiteSpace", False)
           .option("ignoreTrailingWhiteSpace", False)
           .option("mode", "FAILFAST")
+          .option("nullValue", "")
+          .option("emptyValue", _EMPTY_MARK)
           .option("recursiveFileLookup", True)
           .option("pathGlobFilter", glob)
           .csv(paths))
-    return df.select(*schema.fieldNames(),
+    restored = [F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+                for c in schema.fieldNames()]
+    return df.select(*restored,
                      F.col("_metadata.file_path").alias(FILE_COL),
                      F.col("_metadata.file_block_start").alias(SPLIT_COL))
 
