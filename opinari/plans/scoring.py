@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from opinari.functions.text import clean_text, clean_text_adhoc
 from opinari.functions.time import resolve_event_time
 from opinari.operators.naive_bayes import SentimentModel
+from opinari.operators.partitioning import spread
 from opinari.operators.validation import require_text
 from opinari.sources.bronze import read_bronze
 from opinari.sources.predictions import (
@@ -51,7 +52,7 @@ def classify_batch(batch: DataFrame, model: SentimentModel | None = None, model_
     """
     m = _model(model, model_path)
     has_time = event_time_col is not None and event_time_col in batch.columns
-    staged = batch.select(
+    staged = spread(batch).select(
         (comment_id if comment_id is not None else F.monotonically_increasing_id()).alias("comment_id"),
         F.col(value_col).alias("text_original"),
         _cleaner(cleaning)(value_col).alias("text_clean"),
@@ -62,7 +63,7 @@ def classify_batch(batch: DataFrame, model: SentimentModel | None = None, model_
 
 def score_bronze(bronze: DataFrame, model: SentimentModel, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Prediction records for bronze rows, keeping their ids and times (nulls kept)."""
-    staged = bronze.select(F.col("id").alias("comment_id"), F.col("texto").alias("text_original"),
+    staged = spread(bronze).select(F.col("id").alias("comment_id"), F.col("texto").alias("text_original"),
                            clean_text("texto").alias("text_clean"), "ingested_at")
     return prediction_record(model.score(staged, "text_clean"), model_version)
 
@@ -91,7 +92,7 @@ def predict_texts(requests: DataFrame, model: SentimentModel | None = None, mode
     ``request_id, prediction, confidence, probabilities``.
     """
     m = _model(model, model_path)
-    accepted, rejected = require_text(requests, text_col, strip=True, out_col="_stripped")
+    accepted, rejected = require_text(spread(requests), text_col, strip=True, out_col="_stripped")
     staged = accepted.select(id_col, clean_text("_stripped").alias("text_clean"))
     scored = m.score(staged, "text_clean").select(id_col, "prediction", "confidence", "probabilities")
     return scored, rejected.select(id_col, "reason")
