@@ -65,5 +65,6 @@ def page_walk(df: DataFrame, limit: int | None = DEFAULT_LIMIT, sentiment: str |
     ids = matching(df, sentiment, start_date, end_date, None, id_col, pred_col, ts_col).select(id_col)
     ranked = assign_sorted_positions(ids, [F.col(id_col).desc()], "_rank")
     paged = ranked.withColumn("page", (F.floor(F.col("_rank") / F.lit(n)) + 1).cast("long"))
-    cursors = paged.groupBy("page").agg(F.min(id_col).alias("next_cursor"))
-    return paged.join(cursors, "page").select(id_col, "page", "next_cursor")
+    # A page holds at most 1,000 rows, so grouping by page cannot skew.
+    cursor = F.min(id_col).over(Window.partitionBy("page"))
+    return paged.select(id_col, "page", cursor.alias("next_cursor"))

@@ -23,7 +23,8 @@ def lookup_comments(bronze: DataFrame, ids: DataFrame | list[int] | None = None,
     shaped = bronze.select("id", "texto", "sentimiento", day_string("ingested_at").alias("fecha"))
     if ids is not None:
         if isinstance(ids, DataFrame):
-            wanted = ids.select(F.col("id").cast("long").alias("id")).filter(F.col("id").isNotNull())
+            wanted = (ids.select(F.col("id").cast("long").alias("id")).filter(F.col("id").isNotNull())
+                         .distinct())
             return shaped.join(wanted, "id", "left_semi")
         unique = sorted({int(i) for i in ids if i is not None})
         if len(unique) <= MAX_LITERAL_IDS:

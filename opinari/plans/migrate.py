@@ -26,8 +26,12 @@ def docs_to_table(spark: SparkSession, docs: DataFrame, out_path: str) -> DataFr
     """Write the migrated rows partitioned by ``ingest_date`` (replacing earlier output); read back.
 
     Every document is kept, retried copies included. A null ingest time goes to the
-    default partition and reads back as a null date.
+    default partition and reads back as a null date. Rows are range-partitioned on
+    (day, id) before the write: each task holds few days, so few files are made,
+    and a spike day is still split over several tasks.
     """
-    (migrated_rows(docs).repartition("ingest_date")
+    rows = migrated_rows(docs)
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    (rows.repartitionByRange(parts, "ingest_date", "id")
         .write.mode("overwrite").partitionBy("ingest_date").parquet(out_path))
     return spark.read.schema(MIGRATED).parquet(out_path).select(*MIGRATED.fieldNames())
