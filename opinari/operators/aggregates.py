@@ -26,6 +26,11 @@ def in_day_range(df: DataFrame, start_date: dt.date | str | None = None,
     return df.filter(day_range_filter(ts_col, start_date, end_date))
 
 
+def label_counts(df: DataFrame, label_col: str = "label") -> DataFrame:
+    """``label, count`` per true label (the strata of a stratified split)."""
+    return df.groupBy(F.col(label_col).alias("label")).agg(F.count(F.lit(1)).alias("count"))
+
+
 def prediction_stats(df: DataFrame, start_date=None, end_date=None, pred_col: str = "prediction",
                      ts_col: str = "ingested_at") -> DataFrame:
     """Counts per predicted label and per UTC day, from one scan (grouping sets).

@@ -84,15 +84,17 @@ def backfill_predictions(spark: SparkSession, bronze_path: str, table_root: str,
 
 
 def predict_texts(requests: DataFrame, model: SentimentModel | None = None, model_path: str | None = None,
-                  text_col: str = "text", id_col: str = "request_id") -> tuple[DataFrame, DataFrame]:
+                  text_col: str = "text", id_col: str = "request_id",
+                  cleaning: str = "standard") -> tuple[DataFrame, DataFrame]:
     """Score submitted texts; returns (scored, rejects). Nothing is stored.
 
     Texts are stripped of Unicode white space at both ends; null or blank texts go
     to the rejects with their id and reason. Every other request gives one row of
-    ``request_id, prediction, confidence, probabilities``.
+    ``request_id, prediction, confidence, probabilities``. ``cleaning="adhoc"`` uses
+    the delete-then-lower-case cleaning that keeps white-space runs.
     """
     m = _model(model, model_path)
     accepted, rejected = require_text(spread(requests), text_col, strip=True, out_col="_stripped")
-    staged = accepted.select(id_col, clean_text("_stripped").alias("text_clean"))
+    staged = accepted.select(id_col, _cleaner(cleaning)("_stripped").alias("text_clean"))
     scored = m.score(staged, "text_clean").select(id_col, "prediction", "confidence", "probabilities")
     return scored, rejected.select(id_col, "reason")

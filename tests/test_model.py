@@ -47,7 +47,7 @@ def test_bucket_vectors_match_reference_values():
     assert {w: brute.bucket(w) for w in want} == want
 
 
-def test_stop_word_union_size():
+def test_stop_word_union_size(spark):
     assert len(stop_words()) == 489
 
 
@@ -128,3 +128,17 @@ def test_per_class_zero_denominator(spark):
     df = spark.createDataFrame([("a", "b"), ("a", "b")], "label string, prediction string")
     report = {r["label"]: r for r in per_class_report(confusion_counts(df, "label", "prediction")).collect()}
     assert report["a"]["f1"] == 0.0 and report["b"]["support"] == 0 and report["b"]["precision"] == 0.0
+
+
+def test_hashed_split_is_disjoint_complete_and_stratified(spark):
+    from opinari.operators.aggregates import label_counts
+    from opinari.operators.split import hashed_split_counts, stratified_split
+    df = spark.range(20000).withColumn("label", (F.col("id") % 3).cast("string"))
+    train, test = stratified_split(df, 0.8, 42)
+    assert train.join(test, "id").count() == 0
+    assert train.count() + test.count() == 20000 == sum(hashed_split_counts(df))
+    per_class = {r["label"]: r["count"] for r in label_counts(train).collect()}
+    for label, count in per_class.items():
+        assert 0.77 < count / (20000 / 3) < 0.83
+    again, _ = stratified_split(df.repartition(7), 0.8, 42)
+    assert again.exceptAll(train).count() == 0
