@@ -240,9 +240,10 @@ def predict_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_save_load(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Save the trained model, reload it in a new session and check it scores the same."""
+    from opinari.plans.training import save_with_metrics
     ws = workspace(spark, tables_dir, model_version)
-    path = f"{scratch_path(spark, 'saved-models')}/{model_version}"
-    return modeling.compare_reloaded(spark, ws.model, path, predict_requests(spark, tables_dir))
+    path = save_with_metrics(ws.model, ws.trained.metrics, scratch_path(spark, "saved-models"), model_version)
+    return modeling.compare_reloaded(spark, ws.model, path, predict_requests(spark, tables_dir), save=False)
 
 
 

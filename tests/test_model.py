@@ -142,3 +142,27 @@ def test_hashed_split_is_disjoint_complete_and_stratified(spark):
         assert 0.77 < count / (20000 / 3) < 0.83
     again, _ = stratified_split(df.repartition(7), 0.8, 42)
     assert again.exceptAll(train).count() == 0
+
+
+def test_save_replaces_folder_and_keeps_metrics(spark, records, tmp_path):
+    import os
+    from opinari.plans.training import save_with_metrics
+    from opinari.schemas import METRICS
+    from opinari.sources.models import forget_loaded, metrics_dir, read_metrics
+    model = SentimentModel.fit(usable_records(records), "text_clean", "label")
+    metrics = spark.createDataFrame([("v9", 1.0, 1.0, "2026-01-01T00:00:00+00:00", 5, 2)], METRICS)
+    root = str(tmp_path / "models")
+    path = save_with_metrics(model, metrics, root, "v9")
+    stray = os.path.join(path, "stray.txt")
+    open(stray, "w").close()
+    path = save_with_metrics(model, metrics, root, "v9")
+    assert not os.path.exists(stray)
+    assert read_metrics(spark, metrics_dir(root, "v9")).first()["train_rows"] == 5
+    forget_loaded()
+    loaded = SentimentModel.load(path, session=spark.newSession())
+    assert loaded.labels == model.labels
+    df = spark.createDataFrame([("great service",), ("awful",), ("",)], "text_clean string")
+    a = model.score(df).collect()
+    b = loaded.score(df).collect()
+    assert [(r["prediction"], r["confidence"]) for r in a] == [(r["prediction"], r["confidence"]) for r in b]
+    assert SentimentModel.load(path).pipeline is SentimentModel.load(path).pipeline
