@@ -1,0 +1,221 @@
+"""Reference SQL (DuckDB) for the model jobs: features, weights, scores and hold-out metrics.
+
+The statements restate the model's definition in plain SQL over the source tables:
+cleaning by regular expressions, tokens split at single spaces (cleaned text has
+no other white space), stop-word removal against MLlib's English and Spanish
+lists, MurmurHash3 (x86, 32-bit, seed 42) of each distinct term written out in
+integer arithmetic, TF-IDF and multinomial Naive Bayes as grouped sums, and the
+softmax of the raw scores. The tests compare them with the MLlib-based jobs.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+import zipfile
+
+import pyspark
+
+# MurmurHash3 x86 32-bit constants (c1, c2, the body step, and the two finalisation multipliers).
+C1, C2, STEP, F1, F2 = 3432918353, 461845907, 3864292196, 2246822507, 3266489909
+SEED, BUCKETS, M32 = 42, 16384, 4294967296
+
+
+def mllib_stop_words(languages: tuple[str, ...] = ("english", "spanish")) -> list[str]:
+    """The default stop-word lists shipped inside the MLlib jar, merged and sorted."""
+    jars = glob.glob(os.path.join(os.path.dirname(pyspark.__file__), "jars", "spark-mllib_*.jar"))
+    words: set[str] = set()
+    with zipfile.ZipFile(jars[0]) as jar:
+        for lang in languages:
+            text = jar.read(f"org/apache/spark/ml/feature/stopwords/{lang}.txt").decode("utf-8")
+            words.update(w for w in text.split("\n") if w)
+    return sorted(words)
+
+
+def _mul(a: str, b: int | str) -> str:
+    return f"CAST((CAST({a} AS HUGEINT) * {b}) % {M32} AS BIGINT)"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) | (({x}) >> {32 - r})) & {M32 - 1}"
+
+
+def _kmix(k: str) -> str:
+    return _mul(f"({_rotl(_mul(k, C1), 15)})", C2)
+
+
+def _byte(t: str, pos: str) -> str:
+    return f"CAST(ord(substr({t}, {pos}, 1)) AS BIGINT)"
+
+
+def murmur3_bucket(t: str) -> str:
+    """SQL for the hash bucket of an ASCII term ``t`` (non-negative remainder mod 16,384)."""
+    n = f"length({t})"
+    block = (f"({_byte(t, '4*i+1')} | ({_byte(t, '4*i+2')} << 8) | ({_byte(t, '4*i+3')} << 16)"
+             f" | ({_byte(t, '4*i+4')} << 24))")
+    step = f"(({_mul(f'({_rotl(f"xor(h, {_kmix('k')})", 13)})', 5)} + {STEP}) % {M32})"
+    body = (f"list_reduce(list_transform(range({n} // 4), lambda i: {block}), "
+            f"lambda h, k: {step}, CAST({SEED} AS BIGINT))")
+    base = f"(4 * ({n} // 4))"
+    tail = (f"((CASE WHEN {n} % 4 >= 3 THEN {_byte(t, f'{base}+3')} << 16 ELSE 0 END)"
+            f" | (CASE WHEN {n} % 4 >= 2 THEN {_byte(t, f'{base}+2')} << 8 ELSE 0 END)"
+            f" | (CASE WHEN {n} % 4 >= 1 THEN {_byte(t, f'{base}+1')} ELSE 0 END))")
+    h1 = f"(CASE WHEN {n} % 4 > 0 THEN xor({body}, {_kmix(tail)}) ELSE {body} END)"
+    h2 = f"xor({h1}, {n})"
+    h3 = _mul(f"xor({h2}, {h2} >> 16)", F1)
+    h4 = _mul(f"xor({h3}, {h3} >> 13)", F2)
+    h5 = f"xor({h4}, {h4} >> 16)"
+    signed = f"(CASE WHEN {h5} >= 2147483648 THEN {h5} - {M32} ELSE {h5} END)"
+    return f"((({signed}) % {BUCKETS}) + {BUCKETS}) % {BUCKETS}"
+
+
+CLEAN = r"regexp_replace(regexp_replace(lower({c}), '[^A-Za-z0-9_ \t\n\x0B\f\r]', '', 'g'), '[ \t\n\x0B\f\r]+', ' ', 'g')"
+STRIP = r"regexp_replace({c}, '^[\t\n\x0B\f\r \x{{85}}\p{{Z}}\x{{FEFF}}]+|[\t\n\x0B\f\r \x{{85}}\p{{Z}}\x{{FEFF}}]+$', '', 'g')"
+SPLIT_HASH = "(('0x' || substr(md5('42:split:' || CAST(id AS VARCHAR)), 1, 8))::BIGINT / 4294967296.0) < 0.8"
+BRONZE_TIME = ("make_timestamp((1770465600 + (('0x' || substr(md5('42:ingested_at:' || CAST(id AS VARCHAR)), 1, 8))"
+               "::BIGINT % 7776001)) * 1000000)")
+
+
+def clean(c: str) -> str:
+    return CLEAN.format(c=c)
+
+
+def _stop_list(words: list[str]) -> str:
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in words) + "]"
+
+
+def _terms(tc: str, stop: str) -> str:
+    split = (f"CASE WHEN {tc} = '' THEN [''] WHEN rtrim({tc}) = '' THEN CAST([] AS VARCHAR[])"
+             f" ELSE string_split(rtrim({tc}), ' ') END")
+    return f"list_filter({split}, lambda w: NOT list_contains({stop}, w))"
+
+
+def _model_ctes(fit_docs: str, score_docs: str, stop: str) -> str:
+    """CTEs ``prior`` (label, label_index, prior, denom), ``theta`` and ``scored``.
+
+    ``fit_docs`` and ``score_docs`` are SELECTs yielding (id, label, text_clean) and
+    (id, text_clean) with non-null text_clean.
+    """
+    return f"""
+fit_docs AS ({fit_docs}),
+score_docs AS ({score_docs}),
+fit_terms AS (SELECT id, unnest({_terms('text_clean', stop)}) AS term FROM fit_docs),
+score_terms AS (SELECT id, unnest({_terms('text_clean', stop)}) AS term FROM score_docs),
+vocab AS (SELECT term FROM fit_terms UNION SELECT term FROM score_terms),
+hashed AS (SELECT term, {murmur3_bucket('term')} AS bucket FROM vocab),
+fit_tf AS (SELECT t.id, h.bucket, CAST(count(*) AS DOUBLE) AS tf FROM fit_terms t JOIN hashed h USING (term) GROUP BY ALL),
+score_tf AS (SELECT t.id, h.bucket, CAST(count(*) AS DOUBLE) AS tf FROM score_terms t JOIN hashed h USING (term) GROUP BY ALL),
+n_fit AS (SELECT count(*) AS n FROM fit_docs),
+idf AS (SELECT bucket, ln((n_fit.n + 1.0) / (count(*) + 1.0)) AS idf FROM fit_tf, n_fit GROUP BY bucket, n_fit.n),
+fit_x AS (SELECT id, bucket, tf * idf AS x FROM fit_tf JOIN idf USING (bucket)),
+score_x AS (SELECT s.id, s.bucket, s.tf * coalesce(i.idf, ln(n_fit.n + 1.0)) AS x
+            FROM score_tf s LEFT JOIN idf i USING (bucket), n_fit),
+classes AS (SELECT label, count(*) AS n_c FROM fit_docs GROUP BY label),
+ranked AS (SELECT label, n_c, row_number() OVER (ORDER BY n_c DESC, label) - 1 AS label_index FROM classes),
+sums AS (SELECT d.label, x.bucket, sum(x.x) AS s FROM fit_x x JOIN fit_docs d USING (id) GROUP BY ALL),
+totals AS (SELECT label, sum(s) AS total FROM sums GROUP BY label),
+prior AS (SELECT r.label, r.label_index,
+                 ln((r.n_c + 1.0) / (n_fit.n + (SELECT count(*) FROM classes))) AS prior,
+                 ln(coalesce(t.total, 0.0) + {BUCKETS}) AS denom
+          FROM ranked r LEFT JOIN totals t USING (label), n_fit),
+theta AS (SELECT s.label, s.bucket, ln(s.s + 1.0) - p.denom AS theta FROM sums s JOIN prior p USING (label)),
+dot AS (SELECT x.id, th.label, sum(x.x * th.theta) AS hit, sum(x.x) FILTER (WHERE th.theta IS NOT NULL) AS hit_x
+        FROM score_x x JOIN theta th USING (bucket) GROUP BY ALL),
+xsum AS (SELECT id, sum(x) AS total_x FROM score_x GROUP BY id),
+raw AS (SELECT d.id, p.label, p.label_index,
+               p.prior + coalesce(dt.hit, 0.0) - p.denom * (coalesce(xs.total_x, 0.0) - coalesce(dt.hit_x, 0.0)) AS raw
+        FROM score_docs d CROSS JOIN prior p
+        LEFT JOIN dot dt ON dt.id = d.id AND dt.label = p.label
+        LEFT JOIN xsum xs ON xs.id = d.id),
+soft AS (SELECT id, label, label_index, raw, exp(raw - max(raw) OVER (PARTITION BY id)) AS e,
+                max(raw) OVER (PARTITION BY id) AS top FROM raw),
+probs AS (SELECT id, label, label_index, raw, top, e / sum(e) OVER (PARTITION BY id) AS p FROM soft),
+scored AS (SELECT id,
+                  arg_min(label, label_index) FILTER (WHERE raw = top) AS prediction,
+                  max(p) AS confidence,
+                  map(list(label ORDER BY label_index), list(p ORDER BY label_index)) AS probabilities
+           FROM probs GROUP BY id)"""
+
+
+def _bronze() -> str:
+    return ("bronze AS (SELECT row_number() OVER (ORDER BY source_file, record_no) - 1 AS id, texto, "
+            "etiqueta AS sentimiento FROM raw_comments)")
+
+
+def _holdout(stop: str) -> str:
+    usable = (f"usable AS (SELECT id, sentimiento AS label, {clean('texto')} AS text_clean, {SPLIT_HASH} AS is_train"
+              " FROM bronze WHERE texto IS NOT NULL AND sentimiento IS NOT NULL)")
+    model = _model_ctes("SELECT id, label, text_clean FROM usable WHERE is_train",
+                        "SELECT id, text_clean FROM usable WHERE NOT is_train", stop)
+    confusion = ("confusion AS (SELECT u.label AS actual, s.prediction AS predicted, count(*) AS count"
+                 " FROM usable u JOIN scored s USING (id) WHERE u.label IN (SELECT label FROM classes) GROUP BY ALL)")
+    return f"WITH {_bronze()},\n{usable},{model},\n{confusion}\n"
+
+
+def build(words: list[str] | None = None) -> dict[str, str]:
+    """All model statements, keyed by what they compute."""
+    stop = _stop_list(words if words is not None else mllib_stop_words())
+    raw_usable = (f"raw_usable AS (SELECT row_number() OVER (ORDER BY source_file, record_no) AS id, source_file,"
+                  f" record_no, etiqueta AS label, {clean('texto')} AS text_clean FROM raw_comments"
+                  " WHERE texto IS NOT NULL AND etiqueta IS NOT NULL)")
+    features_model = _model_ctes("SELECT id, label, text_clean FROM raw_usable",
+                                 "SELECT id, text_clean FROM raw_usable", stop)
+    out: dict[str, str] = {}
+    out["labelled_comment_features"] = f"""WITH {raw_usable},{features_model},
+feature_lists AS (SELECT id, CAST(list(bucket ORDER BY bucket) AS INTEGER[]) AS indices,
+                         list(x ORDER BY bucket) AS "values"
+                  FROM fit_x GROUP BY id)
+SELECT u.source_file, u.record_no, u.label, u.text_clean, {_terms('u.text_clean', stop)} AS tokens,
+       coalesce(f.indices, CAST([] AS INTEGER[])) AS indices, coalesce(f."values", CAST([] AS DOUBLE[])) AS "values"
+FROM raw_usable u LEFT JOIN feature_lists f USING (id)"""
+    out["naive_bayes_log_weights"] = f"""WITH {raw_usable},{features_model}
+SELECT p.label, CAST(p.label_index AS INTEGER) AS label_index, p.prior, CAST(b.range AS INTEGER) AS bucket,
+       coalesce(th.theta, -p.denom) AS theta
+FROM prior p CROSS JOIN range({BUCKETS}) b LEFT JOIN theta th ON th.label = p.label AND th.bucket = b.range"""
+    lines_model = _model_ctes("SELECT id, label, text_clean FROM raw_usable",
+                              f"SELECT line_no AS id, {clean('value')} AS text_clean FROM numbered_lines", stop)
+    out["full_fit_line_scores"] = f"""WITH {raw_usable},
+numbered_lines AS (SELECT row_number() OVER () AS line_no, line_id, value FROM comment_lines),{lines_model}
+SELECT l.line_id, s.prediction, s.confidence, s.probabilities
+FROM numbered_lines l JOIN scored s ON s.id = l.line_no"""
+    out["holdout_confusion_counts"] = _holdout(stop) + "SELECT actual, predicted, count FROM confusion"
+    out["holdout_per_class_report"] = _holdout(stop) + """,
+support AS (SELECT actual AS label, sum(count) AS support FROM confusion GROUP BY actual),
+predicted AS (SELECT predicted AS label, sum(count) AS predicted_n FROM confusion GROUP BY predicted),
+correct AS (SELECT actual AS label, count AS tp FROM confusion WHERE actual = predicted),
+labels AS (SELECT label FROM support UNION SELECT label FROM predicted),
+report AS (
+  SELECT l.label, CAST(coalesce(s.support, 0) AS BIGINT) AS support,
+         CASE WHEN coalesce(p.predicted_n, 0) > 0 THEN coalesce(c.tp, 0) / p.predicted_n ELSE 0.0 END AS precision,
+         CASE WHEN coalesce(s.support, 0) > 0 THEN coalesce(c.tp, 0) / s.support ELSE 0.0 END AS recall
+  FROM labels l LEFT JOIN support s USING (label) LEFT JOIN predicted p USING (label) LEFT JOIN correct c USING (label))
+SELECT label, support, precision, recall,
+       CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1
+FROM report"""
+    backfill_model = _model_ctes("SELECT id, label, text_clean FROM usable WHERE is_train",
+                                 "SELECT id, coalesce(text_clean, '') AS text_clean FROM all_bronze", stop)
+    out["bronze_rescored"] = f"""WITH {_bronze()},
+usable AS (SELECT id, sentimiento AS label, {clean('texto')} AS text_clean, {SPLIT_HASH} AS is_train
+           FROM bronze WHERE texto IS NOT NULL AND sentimiento IS NOT NULL),
+all_bronze AS (SELECT id, texto, {clean('texto')} AS text_clean FROM bronze),{backfill_model}
+SELECT CAST(b.id AS BIGINT) AS comment_id, b.texto AS text_original, b.text_clean, s.prediction, s.confidence,
+       s.probabilities, {BRONZE_TIME} AS ingested_at, 'v1.0.0' AS model_version
+FROM all_bronze b JOIN scored s USING (id)"""
+    requests = (f"requests AS (SELECT request_id, {STRIP.format(c='text')} AS stripped FROM predict_requests),"
+                " accepted AS (SELECT row_number() OVER () AS id, request_id, stripped FROM requests"
+                " WHERE stripped IS NOT NULL AND length(stripped) > 0)")
+    predict_model = _model_ctes("SELECT id, label, text_clean FROM usable WHERE is_train",
+                                f"SELECT id, {clean('stripped')} AS text_clean FROM accepted", stop)
+    predict_head = f"""WITH {_bronze()},
+usable AS (SELECT id, sentimiento AS label, {clean('texto')} AS text_clean, {SPLIT_HASH} AS is_train
+           FROM bronze WHERE texto IS NOT NULL AND sentimiento IS NOT NULL),
+{requests},{predict_model}
+"""
+    out["submitted_text_scores"] = predict_head + """SELECT a.request_id, s.prediction, s.confidence, s.probabilities
+FROM accepted a JOIN scored s USING (id)"""
+    out["reloaded_model_scores"] = predict_head + """SELECT a.request_id, s.prediction, s.confidence, true AS same
+FROM accepted a JOIN scored s USING (id)"""
+    return out
+
+
+MODEL_SQL = build()

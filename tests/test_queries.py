@@ -8,6 +8,7 @@ import pytest
 
 from opinari.plans import catalog
 from opinari.plans.sql import load
+from opinari.plans.sql.model import MODEL_SQL
 
 TABLES = ("raw_comments", "comment_lines", "prediction_docs", "predict_requests")
 
@@ -23,9 +24,21 @@ CASES = [
     ("folded_clean_lines", catalog.clean_text_folded),
     ("bronze_comments_by_position", catalog.comment_lookup),
     ("migrated_predictions", catalog.prediction_docs_to_table),
+    ("labelled_comment_features", catalog.text_features),
+    ("naive_bayes_log_weights", catalog.naive_bayes_weights),
+    ("full_fit_line_scores", catalog.train_full_and_score),
+    ("holdout_confusion_counts", catalog.confusion_matrix),
+    ("holdout_per_class_report", catalog.per_class_f1),
+    ("bronze_rescored", catalog.backfill_predictions),
+    ("submitted_text_scores", catalog.predict_texts),
+    ("reloaded_model_scores", catalog.model_save_load),
 ]
 
 
+def reference_sql(name):
+    return MODEL_SQL[name] if name in MODEL_SQL else load(name)
+
+
 def _norm(v):
     if isinstance(v, float):
         return round(v, 6)
@@ -57,8 +70,14 @@ def duck(tables_dir, sql):
 def test_job_matches_sql(spark, data_root, sql_name, job, which):
     tables_dir = f"{data_root}/{which}"
     df = job(spark, tables_dir)
-    cols, want = duck(tables_dir, load(sql_name))
+    cols, want = duck(tables_dir, reference_sql(sql_name))
     assert df.columns == cols
     got = df.collect()
     assert _rows(got) == _rows(want)
     assert not any(isinstance(x, float) and math.isnan(x) for r in got for x in r)
+
+
+def test_sql_stop_words_are_mllib_lists(spark):
+    from opinari.operators.features import stop_words
+    from opinari.plans.sql.model import mllib_stop_words
+    assert tuple(mllib_stop_words()) == stop_words()
