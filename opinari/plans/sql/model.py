@@ -215,6 +215,18 @@ usable AS (SELECT id, sentimiento AS label, {clean('texto')} AS text_clean, {SPL
 FROM accepted a JOIN scored s USING (id)"""
     out["reloaded_model_scores"] = predict_head + """SELECT a.request_id, s.prediction, s.confidence, true AS same
 FROM accepted a JOIN scored s USING (id)"""
+    rescored = out["bronze_rescored"]
+    out["rescored_bronze_stats"] = f"""WITH rescored AS ({rescored})
+SELECT 'distribution' AS kind, prediction AS key, count(*) AS count FROM rescored GROUP BY prediction
+UNION ALL
+SELECT 'trend' AS kind, strftime(ingested_at, '%Y-%m-%d') AS key, count(*) AS count FROM rescored GROUP BY 2"""
+    out["top_positive_content_words"] = f"""SELECT word, count(*) AS count
+FROM (SELECT unnest(string_split(text_clean, ' ')) AS word
+      FROM prediction_docs WHERE prediction = 'positivo' AND text_clean IS NOT NULL)
+WHERE length(word) >= 3 AND NOT list_contains({stop}, lower(word))
+GROUP BY word
+ORDER BY count DESC, word ASC
+LIMIT 50"""
     return out
 
 

@@ -32,6 +32,8 @@ CASES = [
     ("bronze_rescored", catalog.backfill_predictions),
     ("submitted_text_scores", catalog.predict_texts),
     ("reloaded_model_scores", catalog.model_save_load),
+    ("rescored_bronze_stats", catalog.backfill_stats),
+    ("top_positive_content_words", catalog.top_words_filtered),
 ]
 
 
