@@ -91,9 +91,13 @@ def workspace(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT
 def list_predictions(spark: SparkSession, tables_dir: str, sentiment: str | None = None,
                      start_date=None, end_date=None, limit: int | None = 100,
                      cursor: str | None = None) -> DataFrame:
-    """The newest page of stored predictions (filters optional) with its next cursor."""
-    docs = default_missing(prediction_docs(spark, tables_dir))
-    return paging.list_page(docs, sentiment, start_date, end_date, limit, cursor)
+    """The newest page of stored predictions (filters optional) with its next cursor.
+
+    Filters and the top-k run on the stored values, so they reach the Parquet scan;
+    missing fields are filled on the page only.
+    """
+    page = paging.list_page(prediction_docs(spark, tables_dir), sentiment, start_date, end_date, limit, cursor)
+    return default_missing(page)
 
 
 def page_walk(spark: SparkSession, tables_dir: str, limit: int | None = 100, sentiment: str | None = None,

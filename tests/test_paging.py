@@ -63,3 +63,9 @@ def test_listing_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [" in plan and "EqualTo(prediction,neutral)" in plan
     assert "LessThan(doc_id,69f)" in plan and "GreaterThanOrEqual(ingested_at" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_catalog_listing_pushes_filters(spark, sf0001):
+    from opinari.plans.catalog import list_predictions
+    plan = plan_text(list_predictions(spark, sf0001, sentiment="neutral", start_date="2026-03-01"))
+    assert "EqualTo(prediction,neutral)" in plan and "GreaterThanOrEqual(ingested_at" in plan
