@@ -3,14 +3,15 @@
 A global ``row_number()`` moves every row into a single task. Instead rows are
 numbered inside their own partition or input split, and a small table with one
 row per partition or split supplies running offsets. That table is bounded by the
-number of input splits (known to Spark's driver from the file listing) or by the
-number of shuffle partitions, so broadcasting it is safe.
+number of input splits (counted before it is broadcast) or by the number of
+shuffle partitions, so broadcasting it is safe.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,16 @@ def assign_file_order_ids(df: DataFrame, id_col: str = "id", file_col: str = FIL
     Each input split is read front to back by one task, so a row's position in its
     split is its ``monotonically_increasing_id`` minus the smallest one of the split.
     Running totals of split sizes, in (path, split start) order, give the offsets.
-    The scan runs twice (sizes, then rows); both passes see the same splits.
+    The scan runs twice (sizes, then rows); both passes see the same splits. The
+    offsets table (one row per split) is cached and counted, and broadcast only
+    when that count is within :data:`MAX_BROADCAST_SPLITS`.
     """
     tagged = df.withColumn("_mid", F.monotonically_increasing_id())
     parts = (tagged.groupBy(file_col, split_col)
              .agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows")))
-    offsets = _offsets(parts, [file_col, split_col]).select(file_col, split_col, "_first", "_offset")
-    if len(df.inputFiles()) <= MAX_BROADCAST_SPLITS:
+    offsets = (_offsets(parts, [file_col, split_col]).select(file_col, split_col, "_first", "_offset")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
     out = tagged.join(offsets, [file_col, split_col])
     return (out.withColumn(id_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
