@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinari.functions.text import split_words
@@ -72,6 +72,28 @@ def daily_label_counts(df: DataFrame, start_date=None, end_date=None, pred_col:
             .agg(F.count(F.lit(1)).alias("count")))
 
 
+def daily_label_share(df: DataFrame, start_date=None, end_date=None, days: int = 7,
+                      pred_col: str = "prediction", ts_col: str = "ingested_at") -> DataFrame:
+    """Per UTC day and label: count, share of the day, and share over the trailing ``days`` days.
+
+    ``share_7d`` (for the default seven days) is the label's count over the days
+    ``day - days + 1 .. day`` divided by all counts over those days, so short-term
+    noise is smoothed. Rows without an ingest time have no day and are left out.
+    Windows run over the (day, label) counts, which are tiny whatever the data size.
+    """
+    daily = daily_label_counts(df.filter(F.col(ts_col).isNotNull()), start_date, end_date, pred_col, ts_col)
+    day_no = F.unix_date("day")
+    trailing = Window.orderBy(day_no).rangeBetween(-(days - 1), 0)
+    totals = (daily.groupBy("day").agg(F.sum("count").alias("day_total"))
+                   .withColumn("trailing_total", F.sum("day_total").over(trailing)))
+    label_trailing = F.sum("count").over(
+        Window.partitionBy("prediction").orderBy(day_no).rangeBetween(-(days - 1), 0))
+    return (daily.join(totals, "day")
+                 .select("day", "prediction", "count",
+                         (F.col("count") / F.col("day_total")).alias("share"),
+                         (label_trailing / F.col("trailing_total")).alias(f"share_{days}d")))
+
+
 def words(df: DataFrame, text_col: str = "text_clean", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of ``text_col`` split at single spaces (empty words kept)."""
     return df.select(*keep, F.explode(split_words(text_col)).alias("word"))

@@ -116,6 +116,11 @@ def daily_label_counts(spark: SparkSession, tables_dir: str, start_date=None, en
     return aggregates.daily_label_counts(prediction_docs(spark, tables_dir), start_date, end_date)
 
 
+def daily_label_share(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
+    """Daily and trailing 7-day share of each predicted label."""
+    return aggregates.daily_label_share(prediction_docs(spark, tables_dir), start_date, end_date)
+
+
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of stored cleaned texts per predicted label."""
     return aggregates.word_frequencies(prediction_docs(spark, tables_dir))

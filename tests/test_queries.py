@@ -34,6 +34,7 @@ CASES = [
     ("reloaded_model_scores", catalog.model_save_load),
     ("rescored_bronze_stats", catalog.backfill_stats),
     ("top_positive_content_words", catalog.top_words_filtered),
+    ("daily_label_shares", catalog.daily_label_share),
 ]
 
 
