@@ -11,11 +11,11 @@ CASES = [
     ("good - bad", "good bad"),
     (" hi there ", " hi there "),
     ("a\tb\nc", "a b c"),
-    ("a b", "ab"),
+    ("a\u00a0b", "ab"),
     ("!!!", ""),
     ("", ""),
     (None, None),
-    ("K", "k"),          # Kelvin sign lower-cases to an ASCII k
+    ("\u212a", "k"),          # Kelvin sign lower-cases to an ASCII k
     ("x\x0b\x0c\ry", "x y"),
 ]
 
@@ -33,7 +33,7 @@ def test_clean_text(spark, text, expected):
 @pytest.mark.parametrize("text,expected", [
     ("good - bad", "good  bad"),
     ("¡Qué año!", "qu ao"),
-    ("A B", "ab"),
+    ("A\u00a0B", "ab"),
     ("Tab\tKept  ", "tab\tkept  "),
     (None, None),
     ("", ""),
@@ -62,7 +62,7 @@ def test_accent_table_is_one_to_one():
 
 @pytest.mark.parametrize("text,expected", [
     ("  padded\t", "padded"),
-    (" nbsp ", "nbsp"),
+    ("\u00a0nbsp\u00a0", "nbsp"),
     ("\r\nline\n", "line"),
     ("   ", ""),
     ("in side", "in side"),

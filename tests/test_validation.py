@@ -26,7 +26,7 @@ def test_strict_mode_fails(spark):
 
 
 def test_require_text(spark):
-    df = spark.createDataFrame([(1, None), (2, "   "), (3, "  hola\t"), (4, "!!")], "request_id long, text string")
+    df = spark.createDataFrame([(1, None), (2, "   "), (3, " \u00a0hola\t"), (4, "!!")], "request_id long, text string")
     ok, bad = require_text(df, "text")
     assert [(r["request_id"], r["text"]) for r in ok.orderBy("request_id").collect()] == [(3, "hola"), (4, "!!")]
     assert [(r["request_id"], r["reason"]) for r in bad.orderBy("request_id").collect()] == [
