@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state exactly.
+"""DuckDB SQL of the expected results, for the jobs whose result SQL can state exactly.
 
 Each file reads the source tables as views named ``raw_comments``, ``comment_lines``,
 ``prediction_docs`` and ``predict_requests`` and is named for what it computes. The

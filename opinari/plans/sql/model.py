@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the model jobs: features, weights, scores and hold-out metrics.
+"""DuckDB SQL stating what the model jobs return: features, weights, scores and hold-out metrics.
 
 The statements restate the model's definition in plain SQL over the source tables:
 cleaning by regular expressions, tokens split at single spaces (cleaned text has

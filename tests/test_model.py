@@ -41,7 +41,7 @@ def _expected_rows():
     return kept, toks, feats
 
 
-def test_bucket_vectors_match_reference_values():
+def test_bucket_vectors_match_known_values():
     want = {"": 3420, "a": 8803, "ab": 3655, "abc": 7784, "abcd": 9676, "great": 16110,
             "service": 10988, "terrible": 10076}
     assert {w: brute.bucket(w) for w in want} == want

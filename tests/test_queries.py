@@ -1,4 +1,4 @@
-"""Spark jobs against their reference SQL run in DuckDB over the same tables."""
+"""Spark jobs against the SQL of their expected results, run in DuckDB over the same tables."""
 
 import datetime as dt
 import math
@@ -38,7 +38,7 @@ CASES = [
 ]
 
 
-def reference_sql(name):
+def expected_sql(name):
     return MODEL_SQL[name] if name in MODEL_SQL else load(name)
 
 
@@ -73,7 +73,7 @@ def duck(tables_dir, sql):
 def test_job_matches_sql(spark, data_root, sql_name, job, which):
     tables_dir = f"{data_root}/{which}"
     df = job(spark, tables_dir)
-    cols, want = duck(tables_dir, reference_sql(sql_name))
+    cols, want = duck(tables_dir, expected_sql(sql_name))
     assert df.columns == cols
     got = df.collect()
     assert _rows(got) == _rows(want)
