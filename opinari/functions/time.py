@@ -65,7 +65,8 @@ def iso_timestamp_string(c: Column | str) -> Column:
         F.concat(base, F.when(frac != 0, F.format_string(".%06d", frac)).otherwise(F.lit(""))))
 
 
-def _as_date(value: dt.date | str) -> dt.date:
+def as_date(value: dt.date | str) -> dt.date:
+    """A date from a date, a datetime or an ISO ``YYYY-MM-DD`` string."""
     if isinstance(value, dt.datetime):
         return value.date()
     if isinstance(value, dt.date):
@@ -83,10 +84,10 @@ def day_range_filter(c: Column | str, start_date: dt.date | str | None = None,
     ts = _col(c)
     cond = F.lit(True)
     if start_date not in (None, ""):
-        start = dt.datetime.combine(_as_date(start_date), dt.time(), dt.timezone.utc)
+        start = dt.datetime.combine(as_date(start_date), dt.time(), dt.timezone.utc)
         cond = cond & (ts >= F.lit(start))
     if end_date not in (None, ""):
-        end = dt.datetime.combine(_as_date(end_date) + dt.timedelta(days=1), dt.time(),
+        end = dt.datetime.combine(as_date(end_date) + dt.timedelta(days=1), dt.time(),
                                   dt.timezone.utc)
         cond = cond & (ts < F.lit(end))
     return cond

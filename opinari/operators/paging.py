@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from opinari.functions.time import as_date
 from opinari.operators.aggregates import in_day_range
 from opinari.operators.row_ids import assign_sorted_positions
 
@@ -27,12 +28,21 @@ def effective_limit(limit: int | None) -> int:
 
 def matching(df: DataFrame, sentiment: str | None = None, start_date=None, end_date=None,
              cursor: str | None = None, id_col: str = "doc_id", pred_col: str = "prediction",
-             ts_col: str = "ingested_at") -> DataFrame:
-    """Rows passing every given filter (AND); filters on stored values push down to Parquet."""
+             ts_col: str = "ingested_at", date_partition_col: str | None = None) -> DataFrame:
+    """Rows passing every given filter (AND); filters on stored values push down to Parquet.
+
+    With ``date_partition_col`` (a DATE column the table is partitioned by, such as
+    ``ingest_date``) the day range is repeated on it, so whole folders are pruned.
+    """
     out = df
     if sentiment not in (None, ""):
         out = out.filter(F.col(pred_col) == F.lit(sentiment))
     out = in_day_range(out, start_date, end_date, ts_col)
+    if date_partition_col is not None:
+        if start_date not in (None, ""):
+            out = out.filter(F.col(date_partition_col) >= F.lit(as_date(start_date)))
+        if end_date not in (None, ""):
+            out = out.filter(F.col(date_partition_col) <= F.lit(as_date(end_date)))
     if cursor not in (None, ""):
         out = out.filter(F.col(id_col) < F.lit(cursor))
     return out
@@ -40,14 +50,15 @@ def matching(df: DataFrame, sentiment: str | None = None, start_date=None, end_d
 
 def list_page(df: DataFrame, sentiment: str | None = None, start_date=None, end_date=None,
               limit: int | None = DEFAULT_LIMIT, cursor: str | None = None, id_col: str = "doc_id",
-              pred_col: str = "prediction", ts_col: str = "ingested_at") -> DataFrame:
+              pred_col: str = "prediction", ts_col: str = "ingested_at",
+              date_partition_col: str | None = None) -> DataFrame:
     """One page, id descending, with ``next_cursor`` (smallest id on the page) on every row.
 
     The sort plus limit runs as a per-task top-k; only ``limit`` rows reach the
     final window, which sees at most 1,000 rows.
     """
     n = effective_limit(limit)
-    page = (matching(df, sentiment, start_date, end_date, cursor, id_col, pred_col, ts_col)
+    page = (matching(df, sentiment, start_date, end_date, cursor, id_col, pred_col, ts_col, date_partition_col)
             .orderBy(F.col(id_col).desc()).limit(n))
     return page.withColumn("next_cursor", F.min(id_col).over(Window.partitionBy(F.lit(1))))
 

@@ -69,3 +69,15 @@ def test_catalog_listing_pushes_filters(spark, sf0001):
     from opinari.plans.catalog import list_predictions
     plan = plan_text(list_predictions(spark, sf0001, sentiment="neutral", start_date="2026-03-01"))
     assert "EqualTo(prediction,neutral)" in plan and "GreaterThanOrEqual(ingested_at" in plan
+
+
+def test_day_partitions_are_pruned(spark, sf0001, tmp_path):
+    from opinari.plans.migrate import docs_to_table
+    table = docs_to_table(spark, prediction_docs(spark, sf0001), str(tmp_path / "table"))
+    page = list_page(table, start_date="2026-03-01", end_date="2026-03-03", limit=1000, id_col="id",
+                     date_partition_col="ingest_date")
+    plan = plan_text(page)
+    assert "PartitionFilters: [isnotnull(ingest_date" in plan and "ingest_date#" in plan
+    rows = page.collect()
+    assert rows and all(dt.date(2026, 3, 1) <= r["ingest_date"] <= dt.date(2026, 3, 3) for r in rows)
+    assert len(rows) == table.filter(F.col("ingest_date").between("2026-03-01", "2026-03-03")).count()
