@@ -94,6 +94,21 @@ def daily_label_share(df: DataFrame, start_date=None, end_date=None, days: int =
                          (label_trailing / F.col("trailing_total")).alias(f"share_{days}d")))
 
 
+def model_version_summary(df: DataFrame, version_col: str = "model_version", pred_col: str = "prediction",
+                          conf_col: str = "confidence") -> DataFrame:
+    """Per model version and stored label: count, share of the version's rows, mean confidence.
+
+    Compares what two model versions predict on live traffic. Null version and
+    null label form their own groups; the mean ignores missing confidences.
+    """
+    counts = (df.groupBy(F.col(version_col).alias("model_version"), F.col(pred_col).alias("prediction"))
+                .agg(F.count(F.lit(1)).alias("count"),
+                     F.avg(F.col(conf_col).cast("double")).alias("mean_confidence")))
+    version_total = F.sum("count").over(Window.partitionBy("model_version"))
+    return counts.select("model_version", "prediction", "count",
+                         (F.col("count") / version_total).alias("share"), "mean_confidence")
+
+
 def words(df: DataFrame, text_col: str = "text_clean", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of ``text_col`` split at single spaces (empty words kept)."""
     return df.select(*keep, F.explode(split_words(text_col)).alias("word"))

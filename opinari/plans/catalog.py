@@ -121,6 +121,11 @@ def daily_label_share(spark: SparkSession, tables_dir: str, start_date=None, end
     return aggregates.daily_label_share(prediction_docs(spark, tables_dir), start_date, end_date)
 
 
+def model_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, share and mean confidence per model version and predicted label."""
+    return aggregates.model_version_summary(prediction_docs(spark, tables_dir))
+
+
 def word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts of stored cleaned texts per predicted label."""
     return aggregates.word_frequencies(prediction_docs(spark, tables_dir))

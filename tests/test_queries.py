@@ -35,6 +35,7 @@ CASES = [
     ("rescored_bronze_stats", catalog.backfill_stats),
     ("top_positive_content_words", catalog.top_words_filtered),
     ("daily_label_shares", catalog.daily_label_share),
+    ("model_version_label_mix", catalog.model_version_summary),
 ]
 
 
