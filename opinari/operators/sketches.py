@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinari.functions.text import split_words
+from opinari.operators.partitioning import spread
 
 
 def _misra_gries(counters: int):
@@ -40,7 +41,7 @@ def _misra_gries(counters: int):
 def approx_top_words(df: DataFrame, text_col: str = "text_clean", k: int = 100,
                      counters: int = 4000) -> DataFrame:
     """Up to ``k`` frequent words with estimated counts (empty words dropped)."""
-    word_rows = (df.select(F.explode(split_words(text_col)).alias("word"))
+    word_rows = (spread(df).select(F.explode(split_words(text_col)).alias("word"))
                    .filter(F.col("word") != ""))
     summaries = word_rows.mapInPandas(_misra_gries(counters), "word string, count long")
     merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
