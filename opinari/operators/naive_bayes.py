@@ -45,16 +45,19 @@ class SentimentModel:
 
     @classmethod
     def fit(cls, df: DataFrame, text_col: str = "text_clean", label_col: str = "label",
-            smoothing: float = 1.0, num_features: int = NUM_FEATURES) -> "SentimentModel":
+            smoothing: float = 1.0, num_features: int = NUM_FEATURES, cache: bool = True) -> "SentimentModel":
         """Fit on rows with non-null label; null text is fitted as ``""``.
 
-        The input is cached for the three passes of the fit (label counts, document
-        frequencies, class sums) and released afterwards.
+        With ``cache`` the input is cached for the three passes of the fit (label
+        counts, document frequencies, class sums) and released afterwards; pass
+        ``cache=False`` when ``df`` is cheap to recompute (for instance a filter over a
+        frame that is already cached).
         """
         train = (with_text_column(df, text_col)
                  .select(TEXT, F.col(label_col).alias(LABEL_TEXT))
-                 .filter(F.col(LABEL_TEXT).isNotNull())
-                 .persist(StorageLevel.MEMORY_AND_DISK))
+                 .filter(F.col(LABEL_TEXT).isNotNull()))
+        if cache:
+            train = train.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             pipeline = Pipeline(stages=[
                 StringIndexer(inputCol=LABEL_TEXT, outputCol=LABEL_INDEX, handleInvalid="skip",
