@@ -51,3 +51,24 @@ def test_defaults_and_migration_round_trip(spark, tmp_path):
     got = {r["id"]: r for r in back.collect()}
     assert got["a1"]["ingest_date"] is None and got["a2"]["ingest_date"] == dt.date(2026, 3, 1)
     assert got["a2"]["probabilities"] == {"neutral": 0.5}
+
+
+def test_backfill_replaces_streamed_rows(spark, tmp_path):
+    from opinari.operators.naive_bayes import SentimentModel
+    from opinari.plans.scoring import backfill_predictions
+    from opinari.sources.bronze import write_bronze
+    root = str(tmp_path / "predictions")
+    write_prediction_batches(_batch(spark, 3, 4), root)          # rows a stream wrote earlier
+    bronze = spark.createDataFrame(
+        [(0, "great stuff", "pos", dt.datetime(2026, 3, 1, tzinfo=UTC)), (1, None, "neg", None),
+         (2, "awful", "neg", dt.datetime(2026, 3, 2, tzinfo=UTC))],
+        "id long, texto string, sentimiento string, ingested_at timestamp")
+    write_bronze(bronze, str(tmp_path / "bronze"))
+    train = bronze.filter(F.col("texto").isNotNull()).select(F.col("texto").alias("text_clean"),
+                                                             F.col("sentimiento").alias("label"))
+    model = SentimentModel.fit(train)
+    out = backfill_predictions(spark, str(tmp_path / "bronze"), root, model=model).collect()
+    table = read_predictions(spark, root).collect()
+    assert len(out) == len(table) == 3 and {r["batch_seq"] for r in table} == {0}
+    by_id = {r["comment_id"]: r for r in out}
+    assert by_id[1]["text_clean"] is None and by_id[1]["ingested_at"] is None and by_id[1]["prediction"]
