@@ -28,10 +28,11 @@ def docs_to_table(spark: SparkSession, docs: DataFrame, out_path: str) -> DataFr
     Every document is kept, retried copies included. A null ingest time goes to the
     default partition and reads back as a null date. Rows are range-partitioned on
     (day, id) before the write: each task holds few days, so few files are made,
-    and a spike day is still split over several tasks.
+    and a spike day is still split over several tasks. The number of ranges comes
+    from ``spark.sql.shuffle.partitions``, which adaptive execution coalesces to its
+    advisory partition size, so task size does not grow with the data.
     """
     rows = migrated_rows(docs)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    (rows.repartitionByRange(parts, "ingest_date", "id")
+    (rows.repartitionByRange("ingest_date", "id")
         .write.mode("overwrite").partitionBy("ingest_date").parquet(out_path))
     return spark.read.schema(MIGRATED).parquet(out_path).select(*MIGRATED.fieldNames())
