@@ -2,7 +2,8 @@
 
 A page holds the matching rows with the highest ids below the cursor. The cursor
 for the next page is the smallest id on the page, so following cursors until an
-empty page visits every matching row exactly once, even while new rows arrive.
+empty page visits every matching row exactly once. Rows written during a walk get
+larger ids than the first page's, so they never shift the pages still to come.
 """
 
 from __future__ import annotations
