@@ -83,15 +83,14 @@ def daily_label_share(df: DataFrame, start_date=None, end_date=None, days: int =
     """
     daily = daily_label_counts(df.filter(F.col(ts_col).isNotNull()), start_date, end_date, pred_col, ts_col)
     day_no = F.unix_date("day")
-    trailing = Window.orderBy(day_no).rangeBetween(-(days - 1), 0)
-    totals = (daily.groupBy("day").agg(F.sum("count").alias("day_total"))
-                   .withColumn("trailing_total", F.sum("day_total").over(trailing)))
-    label_trailing = F.sum("count").over(
-        Window.partitionBy("prediction").orderBy(day_no).rangeBetween(-(days - 1), 0))
-    return (daily.join(totals, "day")
-                 .select("day", "prediction", "count",
-                         (F.col("count") / F.col("day_total")).alias("share"),
-                         (label_trailing / F.col("trailing_total")).alias(f"share_{days}d")))
+    frame = (-(days - 1), 0)
+    # One scan: every window runs over the (day, label) counts. The trailing total of
+    # all labels is a range window over all those rows, so no join back is needed.
+    day_total = F.sum("count").over(Window.partitionBy("day"))
+    label_trailing = F.sum("count").over(Window.partitionBy("prediction").orderBy(day_no).rangeBetween(*frame))
+    all_trailing = F.sum("count").over(Window.orderBy(day_no).rangeBetween(*frame))
+    return daily.select("day", "prediction", "count", (F.col("count") / day_total).alias("share"),
+                        (label_trailing / all_trailing).alias(f"share_{days}d"))
 
 
 def model_version_summary(df: DataFrame, version_col: str = "model_version", pred_col: str = "prediction",
