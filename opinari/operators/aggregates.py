@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinari.functions.text import split_words
-from opinari.functions.time import day_range_filter, day_string, utc_date
+from opinari.functions.time import day_range_filter, day_string, parse_event_time, utc_date
 from opinari.operators.features import stop_words
 
 DISTRIBUTION, TREND = "distribution", "trend"
@@ -108,6 +108,24 @@ def model_version_summary(df: DataFrame, version_col: str = "model_version", pre
                          (F.col("count") / version_total).alias("share"), "mean_confidence")
 
 
+def late_lines_daily(lines: DataFrame, watermark_seconds: int = 600, arrival_col: str = "arrived_at",
+                     event_col: str = "ingested_at") -> DataFrame:
+    """Per UTC arrival day: lines, lines with a valid event time, late, early and the worst delay.
+
+    ``late`` counts lines whose event time is more than ``watermark_seconds`` before
+    their arrival (what a watermark of that size would drop at the latest), ``early``
+    those stamped after their arrival. Event times must be ISO-8601 (else untimed).
+    """
+    event = parse_event_time(event_col)
+    lag = F.unix_micros(F.col(arrival_col)) - F.unix_micros(event)
+    return (lines.groupBy(utc_date(arrival_col).alias("day"))
+                 .agg(F.count(F.lit(1)).alias("lines"),
+                      F.count(event).alias("timed"),
+                      F.count_if(lag > F.lit(watermark_seconds * 1_000_000)).alias("late"),
+                      F.count_if(lag < 0).alias("early"),
+                      F.floor(F.max(lag) / F.lit(1_000_000)).cast("long").alias("max_delay_seconds")))
+
+
 def words(df: DataFrame, text_col: str = "text_clean", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per word of ``text_col`` split at single spaces (empty words kept)."""
     return df.select(*keep, F.explode(split_words(text_col)).alias("word"))

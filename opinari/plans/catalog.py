@@ -152,6 +152,11 @@ def confidence_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.confidence_quantiles(prediction_docs(spark, tables_dir))
 
 
+def late_lines_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines per arrival day with valid, late (beyond a 10-minute watermark) and early event times."""
+    return aggregates.late_lines_daily(comment_lines(spark, tables_dir))
+
+
 def approx_distinct_texts_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed lines and estimated distinct texts per arrival day."""
     return aggregates.distinct_texts_daily(comment_lines(spark, tables_dir))

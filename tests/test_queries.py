@@ -36,6 +36,7 @@ CASES = [
     ("top_positive_content_words", catalog.top_words_filtered),
     ("daily_label_shares", catalog.daily_label_share),
     ("model_version_label_mix", catalog.model_version_summary),
+    ("late_lines_by_arrival_day", catalog.late_lines_daily),
 ]
 
 
