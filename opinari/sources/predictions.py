@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opinari.functions.time import parse_event_time
 from opinari.schemas import PREDICTION, PREDICTION_DOC, PREDICTION_TABLE
 
 STRING_FIELDS = ("text_original", "text_clean", "prediction", "model_version")
@@ -41,9 +42,18 @@ def read_predictions(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(PREDICTION_TABLE).parquet(root)
 
 
-def read_prediction_docs(spark: SparkSession, path: str) -> DataFrame:
-    """Exported prediction documents, read with their declared schema."""
-    return spark.read.schema(PREDICTION_DOC).parquet(path)
+def read_prediction_docs(spark: SparkSession, path: str, time_as_text: bool = False) -> DataFrame:
+    """Exported prediction documents, read with their declared schema.
+
+    With ``time_as_text`` the export stores ``ingested_at`` as ISO-8601 text; it is
+    parsed (no zone means UTC) and unparseable values become null.
+    """
+    if not time_as_text:
+        return spark.read.schema(PREDICTION_DOC).parquet(path)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) if f.name == "ingested_at" else f
+                                for f in PREDICTION_DOC.fields])
+    docs = spark.read.schema(text_schema).parquet(path)
+    return docs.withColumn("ingested_at", parse_event_time("ingested_at"))
 
 
 def default_missing(df: DataFrame) -> DataFrame:

@@ -72,3 +72,13 @@ def test_backfill_replaces_streamed_rows(spark, tmp_path):
     assert len(out) == len(table) == 3 and {r["batch_seq"] for r in table} == {0}
     by_id = {r["comment_id"]: r for r in out}
     assert by_id[1]["text_clean"] is None and by_id[1]["ingested_at"] is None and by_id[1]["prediction"]
+
+
+def test_docs_with_text_times(spark, tmp_path):
+    from opinari.sources.predictions import read_prediction_docs
+    rows = [("a", "2026-03-01T10:00:00Z"), ("b", "2026-03-01 11:00:00.5"), ("c", "not a time"), ("d", None)]
+    spark.createDataFrame(rows, "doc_id string, ingested_at string").write.parquet(str(tmp_path / "docs"))
+    got = {r["doc_id"]: r["ingested_at"] for r in read_prediction_docs(spark, str(tmp_path / "docs"),
+                                                                        time_as_text=True).collect()}
+    assert got["a"] == dt.datetime(2026, 3, 1, 10, 0) and got["b"] == dt.datetime(2026, 3, 1, 11, 0, 0, 500000)
+    assert got["c"] is None and got["d"] is None
