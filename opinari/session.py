@@ -14,6 +14,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Let Spark delete its own checkpoint files once their RDDs are garbage-collected.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (line dedup, daily counts, windows) in RocksDB on local disk,
     # with changelog checkpoints, so it can outgrow executor memory.
     "spark.sql.streaming.stateStore.providerClass":

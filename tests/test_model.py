@@ -166,3 +166,27 @@ def test_save_replaces_folder_and_keeps_metrics(spark, records, tmp_path):
     b = loaded.score(df).collect()
     assert [(r["prediction"], r["confidence"]) for r in a] == [(r["prediction"], r["confidence"]) for r in b]
     assert SentimentModel.load(path).pipeline is SentimentModel.load(path).pipeline
+
+
+def _split_unit(i):
+    import hashlib
+    return int(hashlib.md5(f"42:split:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32
+
+
+def test_label_seen_only_in_test_split_is_not_evaluated(spark):
+    from opinari.plans.training import fit_and_evaluate
+    train_ids = [i for i in range(200) if _split_unit(i) < 0.8][:6]
+    test_ids = [i for i in range(200) if _split_unit(i) >= 0.8][:3]
+    texts = ["great", "great food", "awful", "awful food", "great staff", "awful staff"]
+    labels = ["pos", "pos", "neg", "neg", "pos", "neg"]
+    rows = [(i, t, y, None) for i, t, y in zip(train_ids, texts, labels)]
+    rows += [(test_ids[0], "great", "pos", None), (test_ids[1], "odd words", "rare", None),
+             (test_ids[2], "awful", "neg", None)]
+    bronze = spark.createDataFrame(rows, "id long, texto string, sentimiento string, ingested_at timestamp")
+    result = fit_and_evaluate(spark, bronze)
+    m = result.metrics.first()
+    assert (m["train_rows"], m["test_rows"]) == (6, 3)
+    assert "rare" not in result.model.labels
+    confusion = result.confusion().collect()
+    assert sum(r["count"] for r in confusion) == 2 and all(r["actual"] != "rare" for r in confusion)
+    assert m["accuracy"] == 1.0
