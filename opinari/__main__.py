@@ -1,7 +1,9 @@
 """Command line: ``python -m opinari <job> ...``.
 
-Jobs: ``ingest``, ``train``, ``backfill``, ``refresh`` and ``stream``. A job that fails
-prints the error and exits with status 1, so schedulers stop the chain there.
+Jobs: ``ingest``, ``train``, ``backfill``, ``refresh``, ``stream`` and ``query`` (any job of
+:mod:`opinari.plans.catalog` over a folder of tables, e.g. ``query list_predictions
+/data/tables --param sentiment=negativo --param limit=50``). A job that fails prints the
+error and exits with status 1, so schedulers stop the chain there.
 """
 
 from __future__ import annotations
@@ -46,9 +48,26 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--model-version", default="v1.0.0")
     s.add_argument("--available-now", action="store_true", help="drain landed files and stop")
     s.add_argument("--max-files-per-trigger", type=int, default=None)
+    s.add_argument("--line-sep", default="\n", help="separator between landed lines (default newline)")
+
+    s = sub.add_parser("query", help="run a catalog job over a folder of tables")
+    s.add_argument("name", help="job name, e.g. prediction_stats, list_predictions, top_words")
+    s.add_argument("tables_dir")
+    s.add_argument("--param", action="append", default=[], metavar="KEY=VALUE",
+                   help="job parameter; whole numbers are passed as integers")
+    s.add_argument("--out", default=None, help="write the result as JSON lines to this folder")
+    s.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     return p
 
 
+def _params(pairs: list[str]) -> dict:
+    out = {}
+    for pair in pairs:
+        key, _, value = pair.partition("=")
+        out[key] = int(value) if value.lstrip("-").isdigit() else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session(f"opinari-{args.job}", master=args.master)
@@ -73,10 +92,21 @@ def main(argv: list[str] | None = None) -> int:
             from opinari.operators.naive_bayes import SentimentModel
             from opinari.sources.streams import line_stream
             from opinari.streaming.classify import start_stream_classify
-            lines = line_stream(spark, args.landing_path, max_files_per_trigger=args.max_files_per_trigger)
+            lines = line_stream(spark, args.landing_path, line_sep=args.line_sep,
+                                max_files_per_trigger=args.max_files_per_trigger)
             trigger = {"availableNow": True} if args.available_now else None
             start_stream_classify(spark, lines, SentimentModel.load(args.model_path), args.table_root,
                                   args.checkpoint_dir, args.model_version, trigger).awaitTermination()
+        elif args.job == "query":
+            from opinari.plans import catalog
+            job = getattr(catalog, args.name, None)
+            if job is None or args.name.startswith("_") or not callable(job):
+                raise ValueError(f"unknown job {args.name!r}")
+            result = job(spark, args.tables_dir, **_params(args.param))
+            if args.out:
+                result.write.mode("overwrite").json(args.out)
+            else:
+                result.show(args.show, truncate=False)
     except Exception as exc:
         print(f"opinari {args.job} failed: {exc}", file=sys.stderr)
         return 1

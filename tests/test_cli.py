@@ -22,3 +22,14 @@ def test_failed_training_exits_non_zero_and_writes_no_metrics(tmp_path):
     assert res.returncode == 1
     assert "opinari train failed" in res.stderr
     assert not (tmp_path / "models" / "v1.0.0" / "metrics").exists()
+
+
+def test_query_writes_a_job_result(tmp_path, sf0001):
+    out = tmp_path / "stats"
+    res = _run("--master", "local[2]", "query", "prediction_stats", sf0001, "--param", "start_date=2026-03-03",
+               "--param", "end_date=2026-03-05", "--out", str(out))
+    assert res.returncode == 0, res.stderr[-2000:]
+    import json
+    rows = [json.loads(line) for f in out.glob("part-*.json") for line in f.read_text().splitlines()]
+    trend = sum(r["count"] for r in rows if r["kind"] == "trend")
+    assert trend == sum(r["count"] for r in rows if r["kind"] == "distribution") > 0
