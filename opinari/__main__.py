@@ -1,6 +1,7 @@
 """Command line: ``python -m opinari <job> ...``.
 
-Jobs: ``ingest``, ``train``, ``backfill``, ``refresh``, ``stream`` and ``query`` (any job of
+Jobs: ``ingest``, ``train``, ``backfill``, ``refresh``, ``stream``, ``predict`` (texts given
+as arguments) and ``query`` (any job of
 :mod:`opinari.plans.catalog` over a folder of tables, e.g. ``query list_predictions
 /data/tables --param sentiment=negativo --param limit=50``). A job that fails prints the
 error and exits with status 1, so schedulers stop the chain there.
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("--max-files-per-trigger", type=int, default=None)
     s.add_argument("--line-sep", default="\n", help="separator between landed lines (default newline)")
 
+    s = sub.add_parser("predict", help="score texts given on the command line with a saved model")
+    s.add_argument("model_path")
+    s.add_argument("texts", nargs="+")
+
     s = sub.add_parser("query", help="run a catalog job over a folder of tables")
     s.add_argument("name", help="job name, e.g. prediction_stats, list_predictions, top_words")
     s.add_argument("tables_dir")
@@ -97,6 +102,16 @@ def main(argv: list[str] | None = None) -> int:
             trigger = {"availableNow": True} if args.available_now else None
             start_stream_classify(spark, lines, SentimentModel.load(args.model_path), args.table_root,
                                   args.checkpoint_dir, args.model_version, trigger).awaitTermination()
+        elif args.job == "predict":
+            from opinari.operators.naive_bayes import SentimentModel
+            from opinari.plans.scoring import predict_texts
+            requests = spark.createDataFrame(list(enumerate(args.texts)), "request_id long, text string")
+            scored, rejects = predict_texts(requests, model=SentimentModel.load(args.model_path))
+            for row in scored.orderBy("request_id").collect():
+                print(row["request_id"], row["prediction"], round(row["confidence"], 6),
+                      {k: round(v, 6) for k, v in row["probabilities"].items()}, sep="\t")
+            for row in rejects.orderBy("request_id").collect():
+                print(row["request_id"], "rejected", row["reason"], sep="\t")
         elif args.job == "query":
             from opinari.plans import catalog
             job = getattr(catalog, args.name, None)
