@@ -13,7 +13,7 @@ def _run(*args):
 def test_help_lists_jobs():
     res = _run("--help")
     assert res.returncode == 0
-    for job in ("ingest", "train", "backfill", "refresh", "stream"):
+    for job in ("ingest", "train", "backfill", "refresh", "stream", "predict", "query"):
         assert job in res.stdout
 
 
