@@ -63,3 +63,16 @@ def test_json_export_round_trip(spark, sf0001):
             if d["ingested_at"].microsecond:
                 want += ".%06d" % d["ingested_at"].microsecond
             assert j["ingested_at"] == want
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot", "z"]), st.integers(0, 10_000)), min_size=1,
+                max_size=300, unique=True),
+       st.integers(1, 9))
+def test_sorted_positions_match_python(spark, keys, parts):
+    from opinari.operators.row_ids import assign_sorted_positions
+    df = spark.createDataFrame(keys, "f string, n long").repartition(parts)
+    got = {(r["f"], r["n"]): r["position"]
+           for r in assign_sorted_positions(df, [F.col("f"), F.col("n")], "position").collect()}
+    want = {k: i for i, k in enumerate(sorted(keys))}
+    assert got == want
