@@ -76,3 +76,22 @@ def test_sorted_positions_match_python(spark, keys, parts):
            for r in assign_sorted_positions(df, [F.col("f"), F.col("n")], "position").collect()}
     want = {k: i for i, k in enumerate(sorted(keys))}
     assert got == want
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.integers(0, 400), min_size=1, max_size=6))
+def test_file_order_ids_match_enumeration(spark, tmp_path_factory, sizes):
+    from opinari.plans.ingest import bronze_from_csv
+    root = tmp_path_factory.mktemp("csv")
+    expected = []
+    for f, n in enumerate(sizes):
+        lines = [f"file{f} row{i:04d},l" for i in range(n)]
+        (root / f"export_{f:02d}.csv").write_text("texto,etiqueta\n" + "".join(x + "\n" for x in lines),
+                                                  encoding="utf-8")
+        expected += [x.split(",")[0] for x in lines]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = bronze_from_csv(spark, str(root), multi_line=False).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["id"], r["texto"]) for r in rows) == list(enumerate(expected))
