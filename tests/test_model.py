@@ -190,3 +190,16 @@ def test_label_seen_only_in_test_split_is_not_evaluated(spark):
     confusion = result.confusion().collect()
     assert sum(r["count"] for r in confusion) == 2 and all(r["actual"] != "rare" for r in confusion)
     assert m["accuracy"] == 1.0
+
+
+def test_long_texts_are_used_whole(spark, records):
+    from opinari.operators.features import TERMS
+    model = SentimentModel.fit(usable_records(records), "text_clean", "label")
+    words = [f"w{i % 997}x" for i in range(6000)] + ["finalword"]
+    text = " ".join(words)
+    assert len(text) > 40_000
+    df = spark.createDataFrame([(text,)], "t string").select(clean_text("t").alias("text_clean"))
+    feats = model.features(df).select(F.col(TERMS).alias("terms")).first()["terms"]
+    assert len(feats) == len(words) and feats[-1] == "finalword"
+    scored = model.score(df).first()
+    assert sum(scored["probabilities"].values()) == pytest.approx(1.0, abs=1e-9)
