@@ -195,7 +195,7 @@ def test_label_seen_only_in_test_split_is_not_evaluated(spark):
 def test_long_texts_are_used_whole(spark, records):
     from opinari.operators.features import TERMS
     model = SentimentModel.fit(usable_records(records), "text_clean", "label")
-    words = [f"w{i % 997}x" for i in range(6000)] + ["finalword"]
+    words = [f"w{i % 997}x" for i in range(7000)] + ["finalword"]
     text = " ".join(words)
     assert len(text) > 40_000
     df = spark.createDataFrame([(text,)], "t string").select(clean_text("t").alias("text_clean"))
