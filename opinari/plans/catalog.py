@@ -51,12 +51,24 @@ def predict_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class Workspace:
-    """Bronze, the trained model and its folders for one session and tables folder."""
+    """Bronze, the trained model and its folders for one session and tables folder.
 
+    Bronze is built when the workspace is made; the model is trained on first use.
+    """
+
+    spark: SparkSession
     root: str
     bronze_path: str
     model_root: str
-    trained: TrainResult
+    model_version: str = DEFAULT_VERSION
+    _trained: TrainResult | None = None
+
+    @property
+    def trained(self) -> TrainResult:
+        with _LOCK:
+            if self._trained is None:
+                self._trained = _train_model(self.spark, self.bronze_path, self.model_root, self.model_version)
+            return self._trained
 
     @property
     def model(self):
@@ -68,11 +80,11 @@ class Workspace:
 
 
 _WORKSPACES: dict[tuple, Workspace] = {}
-_LOCK = threading.Lock()
+_LOCK = threading.RLock()
 
 
 def workspace(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> Workspace:
-    """Build bronze and train once per session, tables folder and model version."""
+    """Build bronze once per session, tables folder and model version (training happens on first use)."""
     key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), model_version)
     with _LOCK:
         if key in _WORKSPACES:
@@ -80,8 +92,7 @@ def workspace(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT
         root = scratch_path(spark, "workspace")
         bronze_path, model_root = f"{root}/bronze", f"{root}/models"
         write_bronze(bronze_from_records(raw_records(spark, tables_dir)), bronze_path)
-        trained = _train_model(spark, bronze_path, model_root, model_version)
-        ws = Workspace(root, bronze_path, model_root, trained)
+        ws = Workspace(spark, root, bronze_path, model_root, model_version)
         _WORKSPACES[key] = ws
         return ws
 
