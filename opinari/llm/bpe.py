@@ -13,7 +13,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,10 @@ _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
                        rf"| ?[^ {_SPACES}\p{{L}}\p{{N}}]+|[ {_SPACES}]+(?![^ {_SPACES}])|[ {_SPACES}]+")
 # A single space between two visible characters always starts a new token.
 _BOUNDARY = re.compile(rf"(?<=[^ {_SPACES}]) (?=[^ {_SPACES}])")
-_UNEVEN = re.compile(rf"^ |  | $|[{_SPACES}] | [{_SPACES}]")
+_RARE_SPACE = re.compile("[" + _SPACES.replace("\t-\r", "\t\v-\r") + "]")
 _NONE = 1 << 40
 # Words remembered by a worker before it starts afresh.
-_REMEMBERED = 300_000
+_REMEMBERED = 250_000
 
 
 def _byte_letters() -> dict[str, int]:
@@ -43,6 +43,12 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def _even(text: str) -> bool:
+    """Whether every space in the text stands alone between two visible characters."""
+    return not (text[:1] == " " or text[-1:] == " " or "  " in text or " \n" in text or "\n " in text
+                or _RARE_SPACE.search(text))
+
+
 class Vocabulary:
     """Ids, merge ranks and special tokens of a byte-level BPE vocabulary file (JSON text)."""
 
@@ -50,16 +56,22 @@ class Vocabulary:
         spec = json.loads(text)
         letters = _byte_letters()
         ids = spec["model"]["vocab"]
+        self._spec = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
         self.byte_id = [0] * 256
         for letter, byte in letters.items():
             self.byte_id[byte] = ids[letter]
-        self.merges: dict[tuple[int, int], int] = {}  # rank in the upper bits, merged id in the lower
-        for rank, pair in enumerate(spec["model"]["merges"]):
+    @cached_property
+    def merges(self) -> dict[tuple[int, int], int]:
+        """By pair of ids: the merge's rank in the upper bits, the merged id in the lower."""
+        ids, merges = self._spec["vocab"], {}
+        for rank, pair in enumerate(self._spec["merges"]):
             left, right = pair if isinstance(pair, list) else pair.split(" ")
-            self.merges[ids[left], ids[right]] = rank << 20 | ids[left + right]
+            merges[ids[left], ids[right]] = rank << 20 | ids[left + right]
+        self._spec = None
+        return merges
 
     def merge(self, token: bytes) -> list[int]:
         """Ids of one pre-token: merge the pair of lowest rank, leftmost first, until none is left."""
@@ -67,13 +79,15 @@ class Vocabulary:
         if len(ids) > 100:
             return self._merge_long(ids)
         get = self.merges.get
-        while len(ids) > 1:
-            found = [get(pair, _NONE) for pair in zip(ids, ids[1:])]
-            best = min(found)
-            if best == _NONE:
-                break
+        found = [get(pair, _NONE) for pair in zip(ids, ids[1:])]
+        while found and (best := min(found)) < _NONE:
             at = found.index(best)
             ids[at:at + 2] = [best & 0xFFFFF]
+            del found[at]
+            if at:
+                found[at - 1] = get((ids[at - 1], ids[at]), _NONE)
+            if at < len(found):
+                found[at] = get((ids[at], ids[at + 1]), _NONE)
         return ids
 
     def _merge_long(self, ids: list[int]) -> list[int]:
@@ -108,7 +122,8 @@ class _Words(dict):
         text = self._lead + word
         packed = self._lexicon.get(text.encode()) if self._lexicon else None
         if packed is None:
-            ids = [i for token in _SPLIT.findall(text) for i in self._vocabulary.merge(token.encode())]
+            tokens = [text] if word.isalpha() else _SPLIT.findall(text)
+            ids = [i for token in tokens for i in self._vocabulary.merge(token.encode())]
             packed = np.asarray(ids, "<u4").tobytes()
         self[word] = packed
         return packed
@@ -132,7 +147,7 @@ class Encoder:
             self._spaced.clear()
         if len(self._plain) > _REMEMBERED // 10:
             self._plain.clear()
-        words = _BOUNDARY.split(text) if _UNEVEN.search(text) else text.split(" ")
+        words = text.split(" ") if _even(text) else _BOUNDARY.split(text)
         return self._plain[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
 
 
@@ -158,7 +173,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     own = _vocabulary(vocabulary)
     merge = Encoder(own)
     entries = {(" " + w).encode(): merge(" " + w) for w in frequent_words(docs, text, lexicon_size)
-               if not _UNEVEN.search(w) and w not in own.special}
+               if _even(w) and w not in own.special}
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compile_lexicon(entries)))
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
