@@ -147,7 +147,7 @@ def _written(spans: Column) -> Column:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts and positions of the personal data in every document."""
     found = documents(spark, tables_dir).select("doc_id", spans(F.col("text")).alias("found"))
-    counts = [F.size(F.filter("found", lambda s, k=k: s.kind == k)).cast("long").alias(f"n_{k}") for k in BASE_KINDS]
+    counts = [F.expr(f"cast(size(filter(found, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in BASE_KINDS]
     base = F.filter("found", lambda s: s.kind.isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(_written(base).cast("binary"), 256).alias("base_sha256"),
                         _written(F.col("found")).alias("spans"))
