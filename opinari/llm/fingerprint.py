@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from opinari.llm.exchange import with_range
 from opinari.llm.texts import documents, each, per_text
 
 LANES = 128
@@ -89,11 +89,7 @@ def with_next(df: DataFrame, key: str, values: dict[str, str], ties: Column) ->
     """
     ranges = 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = df.withColumn("_key", F.coalesce(F.col(key).cast("long"), F.lit(-2**63)))
-    cuts = keyed.select(F.col("_key").cast("double").alias("k")).approxQuantile(
-        "k", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
-    splits = [-float("inf"), *sorted({*cuts, 0.0}), float("inf")]
-    ranged = (Bucketizer(splits=splits, inputCol="_place", outputCol="_range")
-              .transform(keyed.withColumn("_place", F.col("_key").cast("double"))).drop("_place"))
+    ranged = with_range(keyed, "_key", ranges, "_range")
     # One row per range, so at most four per shuffle partition.
     order = Window.orderBy("_range")
     heads = ranged.groupBy("_range").agg(F.min("_key").alias("_key"))
