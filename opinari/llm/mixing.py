@@ -126,7 +126,7 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = False
         # The words up to the first block's end, then as many as a block holds each time.
         words = f"(?:{_GAP}*+{WORD}+)"
         head = F.concat(F.lit(rf"\A{words}{{1,"), F.lit(block_words) - F.col("_start") % block_words, F.lit("}" + _END))
-        placed = placed.withColumn("_head", F.regexp_extract(F.coalesce("text", F.lit("")), head, 0))
+        placed = placed.withColumn("_head", F.call_function("regexp_extract", F.coalesce("text", F.lit("")), head, F.lit(0)))
         tail = F.regexp_extract_all(F.expr("substring(text, length(_head) + 1)"), F.lit(f"{words}{{1,{block_words}}}{_END}"), 0)
         pieces = placed.select("*", F.posexplode(F.concat(F.array("_head"), F.coalesce(tail, F.array())))
                                .alias("_nth", "_piece")).withColumn("_block", first + F.col("_nth"))
@@ -140,7 +140,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = False
     taken = F.when(F.col("_limit") > F.col("_skip"), F.least("_length", F.col("_limit") - F.col("_skip")))
     mixed = (pieces.join(slots, ["_source", "_block"], "left").withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long")))
     if with_text:
-        part = F.regexp_extract("_piece", F.concat(F.lit(rf"\A{words}{{"), F.col("taken"), F.lit("}")), 0)
+        part = F.call_function("regexp_extract", F.col("_piece"),
+                               F.concat(F.lit(rf"\A{words}{{"), F.col("taken"), F.lit("}")), F.lit(0))
         mixed = mixed.withColumn("text", F.when(F.col("taken") < F.col("_length"), part).otherwise(F.col("_piece")))
     return mixed.withColumnRenamed("_words", "size")
 
