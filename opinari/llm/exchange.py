@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 CHUNK_DOCS = 2048
 
-# hashes, counts -> what a chunk sends; hashes, counts, chunks -> (rows to answer, values)
 Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 Answer = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
@@ -44,49 +43,55 @@ def in_chunks(docs: DataFrame, key: str = "doc_id", chunk_docs: int = CHUNK_DOCS
     return with_range(docs, key, max(1, docs.count() // chunk_docs), "chunk").repartition(partitions, "chunk")
 
 
-def answers(chunked: DataFrame, ask: Ask, answer: Answer) -> DataFrame:
-    """Send every chunk's hashes to their owners; rows of (owner, chunk, hashes, counts) come back.
+def sent(chunked: DataFrame, ask: Ask, owners: int) -> DataFrame:
+    """Rows of (owner, chunk, hashes, counts): each chunk's distinct hashes, by the owner they go to.
 
     ``ask`` takes a chunk's rows and gives distinct hashes and, if wanted, a count for each.
-    ``answer`` gets all that an owner received and says which entries to send back, with values.
     """
-    owners = 2 * int(chunked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
     def send(key: tuple, rows: pa.Table) -> pa.Table:
         hashes, counts = ask(rows)
         owner = (hashes >> np.uint64(33)) % np.uint64(owners)
         order = np.argsort(owner, kind="stable")
         cuts = np.searchsorted(owner[order], np.arange(owners + 1))
         pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-        return _table([(i, key[0].as_py(), hashes[p], counts[p].astype(np.uint32) if counts is not None else None)
+        return _table([(i, key[0].as_py(), hashes[p], None if counts is None else counts[p])
                        for i, p in enumerate(pieces) if len(p)])
 
+    return chunked.groupBy("chunk").applyInArrow(send, _SENT)
+
+
+def owners_of(df: DataFrame) -> int:
+    return 2 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def answers(chunked: DataFrame, ask: Ask, answer: Answer) -> DataFrame:
+    """Send every chunk's hashes to their owners; rows of (owner, chunk, hashes, counts) come back.
+
+    ``answer`` gets all hashes, counts and chunk numbers that an owner received. It returns the
+    positions of the entries to send back, in ascending order, and a value for each.
+    """
     def reply(key: tuple, rows: pa.Table) -> pa.Table:
+        sizes = np.array([len(x) // 8 for x in rows["hashes"].to_pylist()])
         hashes, counts = unpack(rows)
-        sizes = [len(x) // 8 for x in rows["hashes"].to_pylist()]
-        chunks = np.repeat(rows["chunk"].to_numpy(), sizes)
-        chosen, values = answer(hashes, counts, chunks)
-        ends = np.cumsum(sizes)
-        parts = [(chosen[(a := np.searchsorted(chosen, end - size)):(b := np.searchsorted(chosen, end))], values[a:b])
-                 for size, end in zip(sizes, ends)]
-        return _table([(key[0].as_py(), chunk, hashes[p], v) for chunk, (p, v) in zip(rows["chunk"].to_pylist(), parts)
-                       if len(p)])
+        chosen, values = answer(hashes, counts, np.repeat(rows["chunk"].to_numpy(), sizes))
+        cuts = np.searchsorted(chosen, np.concatenate([[0], np.cumsum(sizes)])).tolist()
+        return _table([(key[0].as_py(), chunk, hashes[chosen[a:b]], values[a:b])
+                       for chunk, a, b in zip(rows["chunk"].to_pylist(), cuts, cuts[1:]) if a < b])
 
-    return (chunked.groupBy("chunk").applyInArrow(send, _SENT)
-            .groupBy("owner").applyInArrow(reply, _SENT))
+    return sent(chunked, ask, owners_of(chunked)).groupBy("owner").applyInArrow(reply, _SENT)
 
 
 def _table(rows: list[tuple]) -> pa.Table:
     owner, chunk, hashes, counts = zip(*rows) if rows else ((), (), (), ())
     return pa.table({"owner": pa.array(owner, pa.int32()), "chunk": pa.array(chunk, pa.int64()),
                      "hashes": pa.array([x.tobytes() for x in hashes], pa.binary()),
-                     "counts": pa.array([None if x is None else x.astype(np.uint32).tobytes() for x in counts], pa.binary())})
+                     "counts": pa.array([None if x is None else x.astype(np.uint64).tobytes() for x in counts], pa.binary())})
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All hashes and counts of answer rows, in the order of the rows; missing counts are left out."""
     hashes, counts = (b"".join(x for x in rows[name].to_pylist() if x is not None) for name in ("hashes", "counts"))
-    return np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint32)
+    return np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint64)
 
 
 def finish(chunked: DataFrame, replies: DataFrame, function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],
