@@ -21,7 +21,7 @@ CHUNK_DOCS = 2048
 Ask = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
 Answer = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-_SENT = "owner int, chunk long, hashes binary, counts binary"
+SENT = "owner int, chunk long, hashes binary, counts binary"
 
 
 def with_range(df: DataFrame, key: str, ranges: int, out: str) -> DataFrame:
@@ -43,21 +43,35 @@ def in_chunks(docs: DataFrame, key: str = "doc_id", chunk_docs: int = CHUNK_DOCS
     return with_range(docs, key, max(1, docs.count() // chunk_docs), "chunk").repartition(partitions, "chunk")
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """A checkpoint of ``df`` in the shared folder; the shuffle files that made it are freed at once."""
+    spark, setting = df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(setting, before)
+
+
+def dealt(hashes: np.ndarray, counts: np.ndarray | None, owners: int, chunk: int | None = None) -> pa.Table:
+    """Distinct hashes and their counts as one row for each owner."""
+    owner = (hashes >> np.uint64(33)) % np.uint64(owners)
+    order = np.argsort(owner, kind="stable")
+    cuts = np.searchsorted(owner[order], np.arange(owners + 1))
+    pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+    return _table([(i, chunk, hashes[p], None if counts is None else counts[p]) for i, p in enumerate(pieces) if len(p)])
+
+
 def sent(chunked: DataFrame, ask: Ask, owners: int) -> DataFrame:
     """Rows of (owner, chunk, hashes, counts): each chunk's distinct hashes, by the owner they go to.
 
     ``ask`` takes a chunk's rows and gives distinct hashes and, if wanted, a count for each.
     """
     def send(key: tuple, rows: pa.Table) -> pa.Table:
-        hashes, counts = ask(rows)
-        owner = (hashes >> np.uint64(33)) % np.uint64(owners)
-        order = np.argsort(owner, kind="stable")
-        cuts = np.searchsorted(owner[order], np.arange(owners + 1))
-        pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-        return _table([(i, key[0].as_py(), hashes[p], None if counts is None else counts[p])
-                       for i, p in enumerate(pieces) if len(p)])
+        return dealt(*ask(rows), owners, key[0].as_py())
 
-    return chunked.groupBy("chunk").applyInArrow(send, _SENT)
+    return chunked.groupBy("chunk").applyInArrow(send, SENT)
 
 
 def owners_of(df: DataFrame) -> int:
@@ -78,7 +92,7 @@ def answers(chunked: DataFrame, ask: Ask, answer: Answer) -> DataFrame:
         return _table([(key[0].as_py(), chunk, hashes[chosen[a:b]], values[a:b])
                        for chunk, a, b in zip(rows["chunk"].to_pylist(), cuts, cuts[1:]) if a < b])
 
-    return sent(chunked, ask, owners_of(chunked)).groupBy("owner").applyInArrow(reply, _SENT)
+    return sent(chunked, ask, owners_of(chunked)).groupBy("owner").applyInArrow(reply, SENT)
 
 
 def _table(rows: list[tuple]) -> pa.Table:

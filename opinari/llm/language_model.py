@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.llm.exchange import answers, finish, in_chunks, owners_of, sent, texts_of, unpack
+from opinari.llm.exchange import SENT, answers, dealt, finish, in_chunks, owners_of, settled, texts_of, unpack
 from opinari.llm.hashing import mixed, word_hashes
-from opinari.llm.texts import documents, hash_bucket
+from opinari.llm.texts import documents, hash_bucket, row_slices
 from opinari.session import shared_dir
 
 FILTER_BITS = 1 << 29
@@ -103,7 +103,7 @@ def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
         sums[first] |= _FIRST_HOLDER
         return np.arange(len(hashes)), sums
 
-    known = answers(chunked, words, totals).checkpoint()
+    known = settled(answers(chunked, words, totals))
 
     def add_up(batches):
         for batch in batches:
@@ -116,12 +116,15 @@ def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
     n, v = size["n"] or 0, size["v"] or 0
     unit = 1 / (n + 0.1 * (v + 1))
 
-    def ngrams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        tokens, before, counts = _tokens(rows)
-        learnt = learns(rows, counts)
-        return _counted(np.concatenate([tokens[learnt], _pairs(before, tokens)[learnt]]), np.ones(2 * learnt.sum()))
-
     owners = owners_of(docs)
+
+    def ngrams(batches):
+        for batch in batches:
+            for start, length in row_slices(batch["text"], 16 << 20):
+                tokens, before, _ = _tokens(pa.table({"text": batch["text"].slice(start, length)}))
+                seen = np.concatenate([tokens, _pairs(before, tokens)])
+                yield from dealt(*_counted(seen, np.ones(len(seen))), owners).to_batches()
+
     bits = max(8, filter_bits // owners // 8 * 8)
 
     def fill(key: tuple, rows: pa.Table) -> pa.Table:
@@ -129,7 +132,8 @@ def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
                          "bits": pa.array([CountFilter.build(*_counted(*unpack(rows)), bits).tobytes()], pa.binary())})
 
     cells = np.zeros((owners, bits // 8), np.uint8)
-    for row in sent(chunked, ngrams, owners).groupBy("owner").applyInArrow(fill, "owner int, bits binary").toLocalIterator():
+    counted = docs.where("train").select("text").mapInArrow(ngrams, SENT)
+    for row in settled(counted.groupBy("owner").applyInArrow(fill, "owner int, bits binary")).toLocalIterator():
         cells[row["owner"]] = np.frombuffer(row["bits"], np.uint8)
     shared = spark.sparkContext.broadcast(cells)
 
