@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from opinari.llm.exchange import settled
 from opinari.session import shared_dir
 
 
@@ -15,14 +16,14 @@ def components(links: DataFrame) -> DataFrame:
     of that label, so labels spread in long strides. Rounds are checkpointed to the shared folder.
     """
     shared_dir(links.sparkSession)
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")).checkpoint()
+    both = settled(links.select(F.explode(F.expr("array(struct(a, b), struct(b as a, a as b))")).alias("end")).select("end.*"))
+    labels = settled(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")))
     while True:
         near = (both.join(labels, both.b == labels.node).groupBy("a").agg(F.min("label").alias("near")))
         lower = labels.join(near, labels.node == near.a).select("node", "label", F.least("label", "near").alias("lower"))
         onward = labels.select(F.col("node").alias("lower"), F.col("label").alias("onward"))
-        moved = (lower.join(onward, "lower").select("node", F.least("lower", "onward").alias("label"),
-                                                    (F.least("lower", "onward") < F.col("label")).alias("moved")).checkpoint())
+        least = F.least("lower", "onward")
+        moved = settled(lower.join(onward, "lower").select("node", least.alias("label"), (least < F.col("label")).alias("moved")))
         labels = moved.select("node", "label")
         if moved.where("moved").isEmpty():
             return labels.withColumnRenamed("label", "component")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.llm.components import components
-from opinari.llm.exchange import answers, finish, in_chunks, texts_of
+from opinari.llm.exchange import answers, finish, in_chunks, settled, texts_of
 from opinari.llm.hashing import mixed, windows, word_hashes
 from opinari.llm.texts import documents
 from opinari.session import shared_dir
@@ -25,7 +25,7 @@ SHINGLE = 5
 SIMILARITY = 80  # per cent
 ORDERS = 3
 # Families beyond this many distinct texts are compared block by block.
-BLOCK = 1500
+BLOCK = 500
 
 
 def first_tokens(size: np.ndarray | int) -> np.ndarray | int:
@@ -173,7 +173,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Rows with equal ids and different texts count as one document in the groups of both.
     """
     shared_dir(docs.sparkSession)
-    described = _sets(docs).checkpoint()
+    described = settled(_sets(docs))
     distinct = described.where("firsts is not null").dropDuplicates(["set_id"]).drop("doc_id", "n_shingles")
     member = distinct.join(_families(distinct), "set_id")
     blocks = member.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -183,6 +183,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
               .select("set_id", "shingles", "firsts", "family", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
+    # Without this the blocks of a family would stay where the join on the family left them.
+    placed = placed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "family", "low", "high")
     links = placed.groupBy("family", "low", "high").applyInArrow(_links, "a long, b long")
     groups = components(links).select(F.col("node").alias("set_id"), "component")
     ids = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
