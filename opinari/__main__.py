@@ -91,8 +91,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "refresh":
             from opinari.plans.refresh import batch_refresh
             root = args.work_root.rstrip("/")
-            batch_refresh(spark, args.csv_path, f"{root}/bronze", f"{root}/models", f"{root}/predictions",
-                          args.model_version).orderBy("kind", "key").show(1000, truncate=False)
+            report = batch_refresh(spark, args.csv_path, f"{root}/bronze", f"{root}/models", f"{root}/predictions",
+                                   args.model_version).orderBy("kind", "key")
+            report.show(report.count(), truncate=False)
         elif args.job == "stream":
             from opinari.operators.naive_bayes import SentimentModel
             from opinari.sources.streams import line_stream

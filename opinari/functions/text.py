@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 _NOT_KEPT = r"[^A-Za-z0-9_ \t\n\x0B\f\r]"
 _WHITE_RUN = r"[ \t\n\x0B\f\r]+"
 # Unicode white space (the six control spaces, next-line, every space separator such as
-# the no-break space, line and paragraph separators, and the byte-order mark), for
-# stripping submitted texts at both ends.
-_EDGE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\p{Z}\x{FEFF}]"
+# the no-break space, line and paragraph separators), for stripping submitted texts at both ends.
+_EDGE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"
 _UNICODE_EDGE_SPACE = f"^{_EDGE_SPACE_CLASS}+|{_EDGE_SPACE_CLASS}+$"
 
 

@@ -23,8 +23,6 @@ NUM_FEATURES = 16_384
 # Column names used inside the model; the prefix keeps them apart from user columns.
 TEXT, TOKENS, TERMS, TF, FEATURES = "_nb_text", "_nb_tokens", "_nb_terms", "_nb_tf", "_nb_features"
 
-_SPARSE = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-
 
 @lru_cache(maxsize=1)
 def stop_words() -> tuple[str, ...]:
@@ -46,14 +44,9 @@ def feature_stages(num_features: int = NUM_FEATURES, min_doc_freq: int = 0) -> l
 
 
 def sparse_parts(vector: Column | str) -> Column:
-    """A struct of ``indices`` and ``values`` of a sparse ML vector, computed in the JVM.
-
-    The vector is rendered through its SQL representation, so no Python worker and
-    no dense array of 16,384 entries is involved.
-    """
-    v = F.col(vector) if isinstance(vector, str) else vector
-    parsed = F.from_json(F.to_json(F.struct(v.alias("v"))), _SPARSE)
-    return F.struct(parsed["v"]["indices"].alias("indices"), parsed["v"]["values"].alias("values"))
+    """A struct of ``indices`` and ``values`` of a sparse ML vector."""
+    parts = F.unwrap_udt(vector)
+    return F.struct(parts["indices"].alias("indices"), parts["values"].alias("values"))
 
 
 def with_text_column(df: DataFrame, text_col: str) -> DataFrame:

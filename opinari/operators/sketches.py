@@ -1,48 +1,18 @@
-"""Bounded-memory frequent-item summaries.
-
-:func:`approx_top_words` runs one pass: each task keeps a Misra-Gries summary of
-at most ``counters`` words, updated with whole Arrow batches, and emits it; Spark
-then sums the summaries per word. Every estimate is a lower bound whose error is
-at most ``W / (counters + 1)`` for ``W`` words in total, so with the default 4,000
-counters it is within 0.00025 W, and every word whose true count exceeds the k-th
-largest true count by more than twice that bound is listed.
-"""
+"""Bounded-memory frequent-item summaries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from opinari.functions.text import split_words
-from opinari.operators.partitioning import spread
-
 
-def _misra_gries(counters: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = pd.Series(dtype="int64")
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            state = state.add(pdf["word"].value_counts(), fill_value=0).astype("int64")
-            if len(state) > counters:
-                # Subtract the (counters+1)-th largest count; at least counters+1
-                # entries lose that much, which bounds the total error.
-                cut = state.nlargest(counters + 1).iloc[-1]
-                state = state - cut
-                state = state[state > 0]
-        if len(state):
-            yield pd.DataFrame({"word": state.index.astype(str), "count": state.values.astype("int64")})
-    return summarize
 
+def approx_top_words(df: DataFrame, text_col: str = "text_clean", k: int = 100, tracked: int = 10_000) -> DataFrame:
+    """Up to ``k`` frequent words with estimated counts (empty words dropped), in one pass.
 
-def approx_top_words(df: DataFrame, text_col: str = "text_clean", k: int = 100,
-                     counters: int = 4000) -> DataFrame:
-    """Up to ``k`` frequent words with estimated counts (empty words dropped)."""
-    word_rows = (spread(df).select(F.explode(split_words(text_col)).alias("word"))
-                   .filter(F.col("word") != ""))
-    summaries = word_rows.mapInPandas(_misra_gries(counters), "word string, count long")
-    merged = summaries.groupBy("word").agg(F.sum("count").alias("count"))
-    return merged.orderBy(F.desc("count"), F.asc("word")).limit(k)
+    The summary tracks ``tracked`` words; its error is at most about ``3 / tracked`` of all words.
+    """
+    words = df.select(F.explode(split_words(text_col)).alias("word")).where("word != ''")
+    top = words.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("top")).select(F.col("top.item").alias("word"), F.col("top.count").alias("count"))

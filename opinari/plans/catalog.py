@@ -9,7 +9,6 @@ model is trained and saved once, under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import os
 import threading
 from dataclasses import dataclass
 
@@ -84,14 +83,16 @@ _LOCK = threading.RLock()
 
 
 def workspace(spark: SparkSession, tables_dir: str, model_version: str = DEFAULT_VERSION) -> Workspace:
-    """Build bronze once per session, tables folder and model version (training happens on first use)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(tables_dir), model_version)
+    """Build bronze once per session, state of the source files and model version (training happens on first use)."""
+    records = raw_records(spark, tables_dir)
+    state = records.agg(F.count("*"), F.max("_metadata.file_modification_time"), F.max("_metadata.file_size")).first()
+    key = (spark.sparkContext.applicationId, tables_dir, model_version, *state)
     with _LOCK:
         if key in _WORKSPACES:
             return _WORKSPACES[key]
         root = scratch_path(spark, "workspace")
         bronze_path, model_root = f"{root}/bronze", f"{root}/models"
-        write_bronze(bronze_from_records(raw_records(spark, tables_dir)), bronze_path)
+        write_bronze(bronze_from_records(records), bronze_path)
         ws = Workspace(spark, root, bronze_path, model_root, model_version)
         _WORKSPACES[key] = ws
         return ws
@@ -256,7 +257,7 @@ def backfill_predictions(spark: SparkSession, tables_dir: str, table_root: str |
                          model_version: str = DEFAULT_VERSION) -> DataFrame:
     """Rescore all of bronze and replace the prediction table."""
     ws = workspace(spark, tables_dir)
-    root = table_root or f"{ws.root}/predictions"
+    root = table_root or scratch_path(spark, "predictions")
     return scoring.backfill_predictions(spark, ws.bronze_path, root, model_path=ws.model_path,
                                         model_version=model_version)
 
@@ -281,6 +282,6 @@ def backfill_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many comments fall in each predicted class and on each day, after a backfill."""
     from opinari.sources.predictions import read_predictions
     ws = workspace(spark, tables_dir)
-    root = f"{ws.root}/predictions"
+    root = scratch_path(spark, "predictions")
     scoring.backfill_predictions(spark, ws.bronze_path, root, model_path=ws.model_path)
     return aggregates.prediction_stats(read_predictions(spark, root))

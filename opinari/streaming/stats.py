@@ -28,7 +28,7 @@ def start_daily_stats(docs: DataFrame, table_path: str, checkpoint_dir: str,
     nor double-counts a document.
     """
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(table_path)
+        batch.repartition(1).write.mode("overwrite").parquet(table_path)
 
     return (daily_counts_stream(docs).writeStream.outputMode("complete")
             .foreachBatch(write)
@@ -37,16 +37,19 @@ def start_daily_stats(docs: DataFrame, table_path: str, checkpoint_dir: str,
             .start())
 
 
-def windowed_label_counts(scored: DataFrame, event_time: str = "event_time", window: str = "10 minutes",
-                          watermark: str = "10 minutes") -> DataFrame:
-    """Streaming counts per label in tumbling event-time windows.
+def on_time(lines: DataFrame, allowed: str = "10 minutes", event_time: str = "event_time",
+            arrived: str = "arrived_at") -> DataFrame:
+    """Drop lines whose event time lies more than ``allowed`` before their arrival.
 
-    Rows whose event time is older than the watermark (the latest event time seen
-    minus ``watermark``) when they arrive are dropped; a window is emitted once the
-    watermark passes its end.
+    Each line is judged by its own two times, so the batch it comes in does not matter.
     """
-    return (scored.withWatermark(event_time, watermark)
-                  .groupBy(F.window(event_time, window).alias("w"), F.col("prediction"))
+    late = F.col(event_time) < F.col(arrived) - F.expr(f"interval {allowed}")
+    return lines.where(~F.coalesce(late, F.lit(False)))
+
+
+def windowed_label_counts(scored: DataFrame, event_time: str = "event_time", window: str = "10 minutes") -> DataFrame:
+    """Streaming counts per label in tumbling event-time windows; the state holds one counter per window and label."""
+    return (scored.groupBy(F.window(event_time, window).alias("w"), F.col("prediction"))
                   .agg(F.count(F.lit(1)).alias("count"))
                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "prediction", "count"))
@@ -59,14 +62,31 @@ def line_event_time(lines: DataFrame, ts_col: str = "ingested_at", fallback_col:
 
 
 def start_window_stats(scored: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None,
-                       window: str = "10 minutes", watermark: str = "10 minutes") -> StreamingQuery:
-    """Append closed windows to a Parquet folder (exactly once through the file sink log)."""
-    return (windowed_label_counts(scored, "event_time", window, watermark).writeStream
-            .outputMode("append").format("parquet").option("path", out_path)
+                       window: str = "10 minutes") -> StreamingQuery:
+    """Write the counts that each micro-batch changed; :func:`read_window_stats` gives the current ones.
+
+    Every batch has its own partition, which a retry replaces.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id").parquet(out_path))
+
+    return (windowed_label_counts(scored, "event_time", window).writeStream.outputMode("update")
+            .foreachBatch(write)
             .option("checkpointLocation", checkpoint_dir)
             .trigger(**(trigger or {"processingTime": "5 seconds"}))
             .start())
 
 
+WINDOW_STATS = "window_start timestamp, window_end timestamp, prediction string, count long"
+
+
+def read_window_stats(spark: SparkSession, out_path: str) -> DataFrame:
+    """The latest count of every window and label, open windows included (counts only grow)."""
+    written = spark.read.schema(WINDOW_STATS + ", batch_id long").parquet(out_path)
+    return written.groupBy("window_start", "window_end", "prediction").agg(F.max("count").alias("count"))
+
+
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)

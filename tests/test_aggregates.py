@@ -63,14 +63,11 @@ def test_approx_top_words_within_bounds(spark, sf001):
     exact = collections.Counter(words)
     total = len(words)
     k = 20
-    got = {r["word"]: r["count"] for r in sketches.approx_top_words(docs.repartition(8), k=k, counters=50).collect()}
+    got = {r["word"]: r["count"] for r in sketches.approx_top_words(docs.repartition(8), k=k).collect()}
     assert len(got) == k
+    assert all(abs(exact[w] - c) <= 0.001 * total for w, c in got.items())
     kth = sorted(exact.values(), reverse=True)[k - 1]
-    for w, c in got.items():
-        assert abs(exact[w] - c) <= 0.001 * total or c >= exact[w] - total / 51
-    for w, c in exact.items():
-        if c > kth + 2 * total / 51:
-            assert w in got
+    assert all(w in got for w, c in exact.items() if c > kth + 0.002 * total)
 
 
 def test_confidence_quantile_rank_error(spark, sf001):

@@ -18,7 +18,7 @@ ALPHABET = list("aZ09_ -.,!?\u00a1\u00bf'\"\t\n\x0b\f\r") + [
 TEXTS = st.lists(st.text(alphabet=st.sampled_from(ALPHABET), max_size=30), min_size=1, max_size=60)
 
 # Unicode white space as stripped from submitted texts.
-_EDGE = "[\t\n\x0b\f\r \x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
+_EDGE = "[\t\n\x0b\f\r \x85\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def _py_adhoc(t):

@@ -65,3 +65,13 @@ def test_job_matches_sql(spark, data_root, sql_name, job, which):
     got = df.collect()
     assert _rows(got) == _rows(want)
     assert not any(isinstance(x, float) and math.isnan(x) for r in got for x in r)
+
+
+def test_backfills_keep_each_others_results_and_new_rows_count(spark, sf0001, tmp_path):
+    records = spark.read.parquet(f"{sf0001}/raw_comments.parquet")
+    records.limit(200).write.parquet(f"{tmp_path}/raw_comments.parquet")
+    first = catalog.backfill_predictions(spark, str(tmp_path))
+    catalog.backfill_stats(spark, str(tmp_path)).count()
+    before = first.count()
+    records.write.mode("append").parquet(f"{tmp_path}/raw_comments.parquet")
+    assert catalog.backfill_predictions(spark, str(tmp_path)).count() > before > 0
