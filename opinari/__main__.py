@@ -3,7 +3,8 @@
 Jobs: ``ingest``, ``train``, ``backfill``, ``refresh``, ``stream``, ``predict`` (texts given
 as arguments) and ``query`` (any job of
 :mod:`opinari.plans.catalog` over a folder of tables, e.g. ``query list_predictions
-/data/tables --param sentiment=negativo --param limit=50``). A job that fails prints the
+/data/tables --param sentiment=negativo --param limit=50``) and ``live`` (any report of
+:mod:`opinari.plans.live` over the prediction table). A job that fails prints the
 error and exits with status 1, so schedulers stop the chain there.
 """
 
@@ -55,13 +56,15 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("model_path")
     s.add_argument("texts", nargs="+")
 
-    s = sub.add_parser("query", help="run a catalog job over a folder of tables")
-    s.add_argument("name", help="job name, e.g. prediction_stats, list_predictions, top_words")
-    s.add_argument("tables_dir")
-    s.add_argument("--param", action="append", default=[], metavar="KEY=VALUE",
-                   help="job parameter; whole numbers are passed as integers")
-    s.add_argument("--out", default=None, help="write the result as JSON lines to this folder")
-    s.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    for job, source, text in (("query", "tables_dir", "run a catalog job over a folder of tables"),
+                              ("live", "table_root", "report on the prediction table that streams and backfills write")):
+        s = sub.add_parser(job, help=text)
+        s.add_argument("name", help="job name, e.g. prediction_stats, list_predictions, top_words")
+        s.add_argument("source", metavar=source)
+        s.add_argument("--param", action="append", default=[], metavar="KEY=VALUE",
+                       help="job parameter; whole numbers are passed as integers")
+        s.add_argument("--out", default=None, help="write the result as JSON lines to this folder")
+        s.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     return p
 
 
@@ -113,12 +116,12 @@ def main(argv: list[str] | None = None) -> int:
                       {k: round(v, 6) for k, v in row["probabilities"].items()}, sep="\t")
             for row in rejects.orderBy("request_id").collect():
                 print(row["request_id"], "rejected", row["reason"], sep="\t")
-        elif args.job == "query":
-            from opinari.plans import catalog
-            job = getattr(catalog, args.name, None)
+        elif args.job in ("query", "live"):
+            from opinari.plans import catalog, live
+            job = getattr(catalog if args.job == "query" else live, args.name, None)
             if job is None or args.name.startswith("_") or not callable(job):
                 raise ValueError(f"unknown job {args.name!r}")
-            result = job(spark, args.tables_dir, **_params(args.param))
+            result = job(spark, args.source, **_params(args.param))
             if args.out:
                 result.write.mode("overwrite").json(args.out)
             else:

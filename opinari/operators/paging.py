@@ -80,3 +80,17 @@ def page_walk(df: DataFrame, limit: int | None = DEFAULT_LIMIT, sentiment: str |
     # A page holds at most 1,000 rows, so grouping by page cannot skew.
     cursor = F.min(id_col).over(Window.partitionBy("page"))
     return paged.select(id_col, "page", cursor.alias("next_cursor"))
+
+
+def request_walk(df: DataFrame, limit: int | None = DEFAULT_LIMIT, sentiment: str | None = None,
+                 start_date=None, end_date=None) -> DataFrame:
+    """One row per request of a walk through the listing: the cursor sent, and what came back.
+
+    ``page, cursor, rows, first_id, next_cursor``; the last request gets an empty page.
+    """
+    pages = (page_walk(df, limit, sentiment, start_date, end_date).groupBy("page")
+             .agg(F.count("*").alias("rows"), F.max("doc_id").alias("first_id"), F.min("next_cursor").alias("next_cursor")))
+    first = df.sparkSession.range(1, 2).select(F.col("id").alias("page"), F.lit(None).cast("string").alias("cursor"))
+    sent = first.unionByName(pages.select((F.col("page") + 1).alias("page"), F.col("next_cursor").alias("cursor")))
+    return sent.join(pages, "page", "left").select(
+        "page", "cursor", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "first_id", "next_cursor")

@@ -19,7 +19,7 @@ from opinari.functions.text import clean_text_adhoc as _clean_adhoc
 from opinari.functions.text import clean_text_folded as _clean_folded
 from opinari.operators import aggregates, export, paging, sketches
 from opinari.operators.validation import validate_labels as _validate_labels
-from opinari.plans import modeling, scoring
+from opinari.plans import modeling, rejects, scoring
 from opinari.plans.ingest import bronze_from_records
 from opinari.plans.training import DEFAULT_VERSION, TrainResult, train_model as _train_model
 from opinari.schemas import COMMENT_LINE, PREDICT_REQUEST, RAW_RECORD
@@ -118,6 +118,12 @@ def page_walk(spark: SparkSession, tables_dir: str, limit: int | None = 100, sen
     return paging.page_walk(prediction_docs(spark, tables_dir), limit, sentiment, start_date, end_date)
 
 
+def prediction_page_cursor_walk(spark: SparkSession, tables_dir: str, sentiment: str | None = "positivo",
+                                start_date="2026-02-15", end_date="2026-04-30", limit: int | None = 100) -> DataFrame:
+    """Every request of a filtered walk through the listing, with the cursor it sends and gets back."""
+    return paging.request_walk(prediction_docs(spark, tables_dir), limit, sentiment, start_date, end_date)
+
+
 def prediction_stats(spark: SparkSession, tables_dir: str, start_date=None, end_date=None) -> DataFrame:
     """Label distribution and daily trend of stored predictions from one scan."""
     return aggregates.prediction_stats(prediction_docs(spark, tables_dir), start_date, end_date)
@@ -189,9 +195,18 @@ def prediction_docs_to_table(spark: SparkSession, tables_dir: str, out_path: str
 
 # --- labelled records --------------------------------------------------------------
 
-def validate_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every raw record with its normalised label or the reason it is rejected."""
-    return _validate_labels(raw_records(spark, tables_dir)).select("source_file", "record_no", "label", "status")
+def validate_labels(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Every raw record with its normalised label or the reason it is rejected; strict mode fails on a rejected one."""
+    return (_validate_labels(raw_records(spark, tables_dir), strict=bool(strict))
+            .select("source_file", "record_no", "label", "status"))
+
+
+def rejected_inputs(spark: SparkSession, tables_dir: str, out_path: str | None = None, strict: bool = False) -> DataFrame:
+    """Write every rejected comment and submitted text, with the reason, to a table of their own; read it back."""
+    path = out_path or scratch_path(spark, "rejects")
+    rejects.rejected_inputs(raw_records(spark, tables_dir), predict_requests(spark, tables_dir), bool(strict)).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def clean_text_adhoc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -219,6 +234,11 @@ def train_full_and_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.train_full_and_score(raw_records(spark, tables_dir), comment_lines(spark, tables_dir))
 
 
+def rescore_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How labels and confidence of stored predictions would change under a model fitted on all labelled comments."""
+    return modeling.rescore_changes(prediction_docs(spark, tables_dir), modeling.fit_full(raw_records(spark, tables_dir)))
+
+
 # --- bronze, training and scoring --------------------------------------------------
 
 def comment_lookup(spark: SparkSession, tables_dir: str, ids: DataFrame | list[int] | None = None,
@@ -262,10 +282,11 @@ def backfill_predictions(spark: SparkSession, tables_dir: str, table_root: str |
                                         model_version=model_version)
 
 
-def predict_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Scores of the submitted non-blank texts (rejects are left out)."""
-    scored, _ = scoring.predict_texts(predict_requests(spark, tables_dir),
+def predict_texts(spark: SparkSession, tables_dir: str, rejects_path: str | None = None) -> DataFrame:
+    """Scores of the submitted non-blank texts; the others go to a table in ``rejects_path`` with their id and reason."""
+    scored, rejected = scoring.predict_texts(predict_requests(spark, tables_dir),
                                       model_path=workspace(spark, tables_dir).model_path)
+    rejected.write.mode("overwrite").parquet(rejects_path or scratch_path(spark, "rejected-texts"))
     return scored
 
 

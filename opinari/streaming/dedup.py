@@ -26,11 +26,9 @@ COLUMNS = ["line_id", "landing_file", "arrived_at", "value", "ingested_at"]
 
 def first_deliveries(lines: DataFrame) -> DataFrame:
     """Streaming aggregate per ``line_id``: earliest copy plus first/last batch time."""
-    # Earliest arrival, then file name; copies that still tie (which should be
-    # identical) are ordered by their time text (missing last) and value, so the
-    # choice never depends on processing order.
-    order = F.struct("arrived_at", "landing_file", F.col("ingested_at").isNull(),
-                     F.coalesce(F.col("ingested_at"), F.lit("")), "value")
+    # Copies within one file are identical, so any of them will do. A shorter key keeps the
+    # text out of it, which the state would otherwise hold twice.
+    order = F.struct("arrived_at", "landing_file")
     earliest = F.min_by(F.struct("landing_file", "arrived_at", "value", "ingested_at"), order)
     timed = lines.withColumn("_batch_time", F.current_timestamp())
     return timed.groupBy("line_id").agg(earliest.alias("first"), F.min("_batch_time").alias("first_seen"),

@@ -18,6 +18,7 @@ CASES = [
     ("top_positive_words", catalog.top_words),
     ("newest_prediction_page", catalog.list_predictions),
     ("prediction_pages", catalog.page_walk),
+    ("filtered_listing_walk", catalog.prediction_page_cursor_walk),
     ("label_validation", catalog.validate_labels),
     ("adhoc_clean_texts", catalog.clean_text_adhoc),
     ("folded_clean_lines", catalog.clean_text_folded),
