@@ -2,7 +2,7 @@
 
 To learn which of its word windows occur elsewhere, a chunk sends each distinct hash once to
 the task that owns that hash, and gets an answer back. Hashes travel packed in arrays, a few
-rows per chunk. As a chunk sends a hash once, however many documents hold it, no word or
+rows per chunk, as the gaps between them, whose upper bytes are zero and compress away. As a chunk sends a hash once, however many documents hold it, no word or
 passage is so common that it overloads its owner.
 """
 
@@ -54,9 +54,23 @@ def settled(df: DataFrame) -> DataFrame:
         spark.conf.set(setting, before)
 
 
+def owner_of(hashes: np.ndarray, owners: int) -> np.ndarray:
+    """The owner of each hash; owners hold ranges of hashes, so those sent to one lie close together."""
+    return (hashes >> np.uint64(32)) * np.uint64(owners) >> np.uint64(32)
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """The lowest bytes of all values, then the next ones, up to the highest."""
+    return np.ascontiguousarray(values, np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _values(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+
+
 def dealt(hashes: np.ndarray, counts: np.ndarray | None, owners: int, chunk: int | None = None) -> pa.Table:
     """Distinct hashes and their counts as one row for each owner."""
-    owner = (hashes >> np.uint64(33)) % np.uint64(owners)
+    owner = owner_of(hashes, owners)
     order = np.argsort(owner, kind="stable")
     cuts = np.searchsorted(owner[order], np.arange(owners + 1))
     pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
@@ -98,14 +112,19 @@ def answers(chunked: DataFrame, ask: Ask, answer: Answer) -> DataFrame:
 def _table(rows: list[tuple]) -> pa.Table:
     owner, chunk, hashes, counts = zip(*rows) if rows else ((), (), (), ())
     return pa.table({"owner": pa.array(owner, pa.int32()), "chunk": pa.array(chunk, pa.int64()),
-                     "hashes": pa.array([x.tobytes() for x in hashes], pa.binary()),
-                     "counts": pa.array([None if x is None else x.astype(np.uint64).tobytes() for x in counts], pa.binary())})
+                     "hashes": pa.array([_planes(np.diff(x, prepend=np.uint64(0))) for x in hashes], pa.binary()),
+                     "counts": pa.array([None if x is None else _planes(x) for x in counts], pa.binary())})
 
 
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All hashes and counts of answer rows, in the order of the rows; missing counts are left out."""
-    hashes, counts = (b"".join(x for x in rows[name].to_pylist() if x is not None) for name in ("hashes", "counts"))
-    return np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.uint64)
+    none = np.empty(0, np.uint64)
+    hashes = [np.cumsum(_values(x), dtype=np.uint64) for x in rows["hashes"].to_pylist()]
+    return np.concatenate([none, *hashes]), unpack_counts(rows["counts"])
+
+
+def unpack_counts(counts: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.empty(0, np.uint64), *(_values(x) for x in counts.to_pylist() if x is not None)])
 
 
 def finish(chunked: DataFrame, replies: DataFrame, function: Callable[[pa.Table, np.ndarray, np.ndarray], pa.Table],

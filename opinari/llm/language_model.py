@@ -15,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from opinari.llm.exchange import SENT, answers, dealt, finish, in_chunks, owners_of, settled, texts_of, unpack
+from opinari.llm.exchange import (
+    SENT, answers, dealt, finish, in_chunks, owner_of, owners_of, settled, texts_of, unpack, unpack_counts,
+)
 from opinari.llm.hashing import mixed, word_hashes
 from opinari.llm.texts import documents, hash_bucket, row_slices
 from opinari.session import shared_dir
@@ -52,7 +54,7 @@ class CountFilter:
     def counts(self, hashes: np.ndarray) -> np.ndarray:
         """Approximate counts: the middle of the highest level that the filter holds, 0 for none."""
         owners, width = self.cells.shape
-        owner = ((hashes >> np.uint64(33)) % np.uint64(owners)).astype(np.int64)
+        owner = owner_of(hashes, owners).astype(np.int64)
         level, live = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
         while len(live):
             cells = _cells(hashes[live], int(level[live[0]]), width * 8).astype(np.int64)
@@ -107,7 +109,7 @@ def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
 
     def add_up(batches):
         for batch in batches:
-            values = np.frombuffer(b"".join(batch["counts"].to_pylist()), np.uint64)
+            values = unpack_counts(batch["counts"])
             values = values[values >= _FIRST_HOLDER] ^ _FIRST_HOLDER
             yield pa.record_batch({"n": pa.array([int(values.sum())], pa.int64()),
                                    "v": pa.array([int((values > 0).sum())], pa.int64())})
