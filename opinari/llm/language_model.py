@@ -1,9 +1,10 @@
-"""Score texts with a bigram model whose counts live in a log-frequency Bloom filter.
+"""Score texts with a bigram model whose counts live in log-frequency Bloom filters.
 
 Counts are quantised to powers of two. An n-gram seen ``c`` times is stored once for every
 level up to ``log2(c)``, so its count is read back by asking for one level after the other
-until the filter says no. The filter has a fixed number of bits, which bounds what is sent to
-the workers; a larger corpus makes it err more often, always towards higher counts.
+until the filter says no. Every owner of a share of the n-grams has a filter of its own, as
+large as the n-grams counted in training need, so a larger corpus does not make it err more
+often. The filters stay where they are; texts send their n-grams to them.
 """
 
 from __future__ import annotations
@@ -12,17 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.llm.exchange import (
-    SENT, answers, dealt, finish, in_chunks, owner_of, owners_of, settled, texts_of, unpack, unpack_counts,
+    SENT, answers, dealt, in_chunks, owners_of, sent, settled, texts_of, unpack, unpack_counts,
 )
 from opinari.llm.hashing import mixed, word_hashes
 from opinari.llm.texts import documents, hash_bucket, row_slices
 from opinari.session import shared_dir
 
-FILTER_BITS = 1 << 29
+# For each level of each n-gram; with four probes one unseen n-gram in a thousand gets a false yes.
+LEVEL_BITS = 20
 _PROBES = 4
 _END = np.uint64(0x1D2B3C4D5E6F7A89)
 _FIRST_HOLDER = np.uint64(1 << 63)
@@ -36,32 +39,36 @@ def _cells(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """One row of bits for each owner of a share of the n-grams."""
+    """The packed bits that hold one share of the n-grams."""
 
     cells: np.ndarray
 
-    @staticmethod
-    def build(hashes: np.ndarray, counts: np.ndarray, bits: int) -> np.ndarray:
-        """The packed bits that hold the given n-gram counts."""
-        cells, level = np.zeros(bits, bool), 0
+    @classmethod
+    def build(cls, hashes: np.ndarray, counts: np.ndarray) -> CountFilter:
+        """A filter for distinct n-grams and their counts, sized by the levels they take."""
+        levels = int(np.frexp(counts.astype(float))[1].sum())
+        cells, level = np.zeros(max(1024, -(-levels * LEVEL_BITS // 8) * 8), bool), 0
         while len(hashes):
-            cells[_cells(hashes, level, bits)] = True
+            cells[_cells(hashes, level, len(cells))] = True
             level += 1
             more = counts >> np.uint64(level) > 0
             hashes, counts = hashes[more], counts[more]
-        return np.packbits(cells)
+        return cls(np.packbits(cells))
 
-    def counts(self, hashes: np.ndarray) -> np.ndarray:
-        """Approximate counts: the middle of the highest level that the filter holds, 0 for none."""
-        owners, width = self.cells.shape
-        owner = owner_of(hashes, owners).astype(np.int64)
-        level, live = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """How many levels the filter holds of each n-gram, 0 for none."""
+        found, live, level = np.zeros(len(hashes), np.uint8), np.arange(len(hashes)), 0
         while len(live):
-            cells = _cells(hashes[live], int(level[live[0]]), width * 8).astype(np.int64)
-            bits = self.cells[owner[live], cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1
-            live = live[bits.all(0)]
-            level[live] += 1
-        return np.where(level > 1, 0.75 * 2.0**level, level)
+            cells = _cells(hashes[live], level, len(self.cells) * 8).astype(np.int64)
+            live = live[(self.cells[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).all(0)]
+            found[live] += 1
+            level += 1
+        return found
+
+
+def approximate(levels: np.ndarray) -> np.ndarray:
+    """Counts from numbers of levels: the middle of the highest level."""
+    return np.where(levels > 1, 0.75 * 2.0**levels, levels)
 
 
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,12 +88,12 @@ def _counted(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return distinct, np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64)
 
 
-def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def score(docs: DataFrame) -> DataFrame:
     """Log10 probabilities of all texts under models learnt from the rows where ``train`` is true.
 
     ``docs`` has doc_id, text and train. Returned are doc_id, train, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (exact unigram model) and score (bigram model from
-    the filter, interpolated with its unigrams). Null and empty texts hold one token, the end.
+    the filters, interpolated with its unigrams). Null and empty texts hold one token, the end.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -124,41 +131,56 @@ def score(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
         for batch in batches:
             for start, length in row_slices(batch["text"], 16 << 20):
                 tokens, before, _ = _tokens(pa.table({"text": batch["text"].slice(start, length)}))
-                seen = np.concatenate([tokens, _pairs(before, tokens)])
-                yield from dealt(*_counted(seen, np.ones(len(seen))), owners).to_batches()
-
-    bits = max(8, filter_bits // owners // 8 * 8)
+                # One kind after the other, which halves the memory that counting takes.
+                for seen in (tokens, _pairs(before, tokens)):
+                    yield from dealt(*_counted(seen, np.ones(len(seen))), owners).to_batches()
 
     def fill(key: tuple, rows: pa.Table) -> pa.Table:
         return pa.table({"owner": pa.array([key[0].as_py()], pa.int32()),
-                         "bits": pa.array([CountFilter.build(*_counted(*unpack(rows)), bits).tobytes()], pa.binary())})
+                         "bits": pa.array([CountFilter.build(*_counted(*unpack(rows))).cells.tobytes()], pa.binary())})
 
-    cells = np.zeros((owners, bits // 8), np.uint8)
     counted = docs.where("train").select("text").mapInArrow(ngrams, SENT)
-    for row in settled(counted.groupBy("owner").applyInArrow(fill, "owner int, bits binary")).toLocalIterator():
-        cells[row["owner"]] = np.frombuffer(row["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(cells)
-
-    def judge(rows: pa.Table, hashes: np.ndarray, counts: np.ndarray) -> pa.Table:
+    filters = settled(counted.groupBy("owner").applyInArrow(fill, "owner int, bits binary"))
+
+    def ask(rows: pa.Table) -> tuple[np.ndarray, None]:
+        tokens, before, _ = _tokens(rows)
+        return np.unique(np.concatenate([tokens, _pairs(before, tokens)])), None
+
+    def look_up(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        bits = shard["bits"].to_pylist()
+        model = CountFilter(np.frombuffer(bits[0], np.uint8)) if bits else None
+        found = []
+        for start in range(asked.num_rows):
+            hashes, _ = unpack(asked.slice(start, 1))
+            found.append((model.levels(hashes) if model else np.zeros(len(hashes), np.uint8)).tobytes())
+        return pa.table({"owner": asked["owner"], "chunk": asked["chunk"], "hashes": pa.nulls(len(found), pa.binary()),
+                         "counts": pa.array(found, pa.binary())})
+
+    # Owners hold ascending ranges of hashes: levels in the order of owners are in the order of the
+    # hashes asked for, which need not travel back.
+    levels = settled(sent(chunked, ask, owners).groupBy("owner").cogroup(filters.groupBy("owner")).applyInArrow(look_up, SENT))
+
+    def judge(rows: pa.Table, found: pa.Table) -> pa.Table:
         tokens, before, lengths = _tokens(rows)
-        exact = (counts & ~_FIRST_HOLDER)[np.argsort(hashes)]
-        distinct, place = np.unique(tokens, return_inverse=True)
-        model = CountFilter(shared.value)
-        seen = model.counts(distinct)
-        pairs, pair_place = np.unique(_pairs(before, tokens), return_inverse=True)
-        context = seen[np.searchsorted(distinct, before)]
-        alone = (seen[place] + 0.1) * unit
+        hashes, counts = unpack(found.filter(pc.is_valid(found["hashes"])))
+        exact = (counts & ~_FIRST_HOLDER)[np.argsort(hashes)][np.unique(tokens, return_inverse=True)[1]]
+        by_owner = found.filter(pc.is_null(found["hashes"])).sort_by("owner")["counts"].to_pylist()
+        _, place = np.unique(np.concatenate([tokens, _pairs(before, tokens)]), return_inverse=True)
+        seen, together = np.split(approximate(np.frombuffer(b"".join(by_owner), np.uint8))[place], 2)
+        context = np.roll(seen, 1)  # the last token is an end, which also precedes the first
+        alone = (seen + 0.1) * unit
         trust = context / (context + 50)
-        together = np.minimum(1, model.counts(pairs)[pair_place] / np.maximum(1, context))
+        together = np.minimum(1, together / np.maximum(1, context))
         cuts = np.cumsum(lengths) - lengths
         add = lambda values: np.add.reduceat(values, cuts)
         return pa.table({
             "doc_id": rows["doc_id"], "train": rows["train"], "n_tokens": pa.array(lengths, pa.int64()),
-            "n_known": pa.array(add((exact > 0)[place].astype(np.int64)), pa.int64()),
-            "base_score": add(np.log10((exact + 0.1) * unit)[place]),
+            "n_known": pa.array(add((exact > 0).astype(np.int64)), pa.int64()),
+            "base_score": add(np.log10((exact + 0.1) * unit)),
             "score": add(np.log10(trust * together + (1 - trust) * alone))})
 
-    scored = finish(chunked, known, judge, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = chunked.groupBy("chunk").cogroup(known.union(levels).groupBy("chunk")).applyInArrow(
+        judge, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(n).cast("long"))
 
 

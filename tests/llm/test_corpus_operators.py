@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from opinari.llm import bpe, fingerprint, language_model, mixing, near_duplicates, pii, quality_model, quality_rules, repeats
@@ -135,6 +136,32 @@ def test_language_model(spark, tables, texts):
         assert row.base_score == pytest.approx(base, rel=1e-9) and row.score < 0
 
 
+def test_bigram_scores(spark, tables, texts):
+    lower = {k: [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words_of(t)] + [None] for k, t in texts.items()}
+    trained = [tokens for k, tokens in lower.items() if zlib.crc32(str(k).encode()) % 10]
+    alone = Counter(w for tokens in trained for w in tokens)
+    pairs = Counter(p for tokens in trained for p in zip([None, *tokens], tokens))
+    unit = 1 / (sum(alone.values()) + 0.1 * (len(alone) + 1))
+    level = lambda c: 0.75 * 2 ** c.bit_length() if c > 1 else c
+    for key, row in by_id(language_model.scored_documents(spark, tables)).items():
+        expected = 0
+        for before, word in zip([None, *lower[key]], lower[key]):
+            context = level(alone[before])
+            trust = context / (context + 50)
+            together = min(1, level(pairs[before, word]) / max(1, context))
+            expected += math.log10(trust * together + (1 - trust) * (level(alone[word]) + 0.1) * unit)
+        assert row.score == pytest.approx(expected, rel=0.01)
+
+
+@pytest.mark.parametrize("n", [10, 10_000, 2_000_000])
+def test_count_filter_grows_with_its_ngrams(n):
+    hashes = np.random.default_rng(n).integers(0, 2**64, 2 * n, dtype=np.uint64)
+    counts = np.arange(n, dtype=np.uint64) % np.uint64(9) + np.uint64(1)
+    model = language_model.CountFilter.build(hashes[:n], counts)
+    assert (model.levels(hashes[:n]) != np.frexp(counts.astype(float))[1]).mean() < 0.005
+    assert (model.levels(hashes[n:]) > 0).mean() < 0.005
+
+
 def test_tokens_round_trip(spark, tables, texts):
     from tokenizers import Tokenizer
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
