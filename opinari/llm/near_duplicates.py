@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from opinari.llm.components import components
 from opinari.llm.exchange import answers, finish, in_chunks, settled, texts_of
 from opinari.llm.hashing import mixed, windows, word_hashes
-from opinari.llm.texts import documents
+from opinari.llm.texts import WORD, documents
 from opinari.session import shared_dir
 
 SHINGLE = 5
@@ -27,6 +27,8 @@ ORDERS = 3
 # Families beyond this many distinct texts are compared block by block.
 BLOCK = 500
 
+_TEXT_HASH = "xxhash64(text)"
+
 
 def first_tokens(size: np.ndarray | int) -> np.ndarray | int:
     """How many tokens of a set must hold a common one if it has a similar partner."""
@@ -52,11 +54,11 @@ def shingle_sets(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return owner[new], hashes[new]
 
 
-_SETS = "doc_id long, n_shingles long, set_id long, shingles binary, firsts array<binary>"
+_SETS = "doc_id long, text_hash long, n_shingles long, set_id long, shingles binary, firsts array<binary>"
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """Shingle count and set id of every document; sets and first tokens only where a partner is possible."""
+    """Text hash, shingle count and set id of every document; sets and first tokens only where a partner is possible."""
     def ask(rows: pa.Table) -> tuple[np.ndarray, None]:
         return np.unique(shingle_sets(texts_of(rows))[1]), None
 
@@ -91,11 +93,11 @@ def _sets(docs: DataFrame) -> DataFrame:
                 firsts = firsts if all(firsts) else None
             out.append((doc, n, set_id, own.tobytes() if firsts else None, firsts))
         doc, n, set_id, own, firsts = zip(*out) if out else ((),) * 5
-        return pa.table({"doc_id": pa.array(doc, pa.int64()), "n_shingles": pa.array(n, pa.int64()),
-                         "set_id": pa.array(set_id, pa.int64()), "shingles": pa.array(own, pa.binary()),
-                         "firsts": pa.array(firsts, pa.list_(pa.binary()))})
+        return pa.table({"doc_id": pa.array(doc, pa.int64()), "text_hash": rows["text_hash"],
+                         "n_shingles": pa.array(n, pa.int64()), "set_id": pa.array(set_id, pa.int64()),
+                         "shingles": pa.array(own, pa.binary()), "firsts": pa.array(firsts, pa.list_(pa.binary()))})
 
-    chunked = in_chunks(docs.select("doc_id", "text"))
+    chunked = in_chunks(docs.select("doc_id", "text", F.expr(_TEXT_HASH).alias("text_hash")))
     return finish(chunked, answers(chunked, ask, spread), describe, _SETS)
 
 
@@ -166,15 +168,12 @@ def _families(sets: DataFrame) -> DataFrame:
     return components(links).select(F.col("node").alias("set_id"), F.col("component").alias("family"))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """doc_id, n_shingles and component_id (the smallest doc_id of the group) of every document.
+def _grouped(described: DataFrame) -> DataFrame:
+    """(set_id, component, first): the group of every set, and the set's first document.
 
-    Texts without words, null ones included, are linked with nothing. Equal texts share a group.
-    Rows with equal ids and different texts count as one document in the groups of both.
+    Documents are ordered by id, those without one last, and then by text.
     """
-    shared_dir(docs.sparkSession)
-    described = settled(_sets(docs))
-    distinct = described.where("firsts is not null").dropDuplicates(["set_id"]).drop("doc_id", "n_shingles")
+    distinct = described.where("firsts is not null").dropDuplicates(["set_id"]).drop("doc_id", "text_hash", "n_shingles")
     member = distinct.join(_families(distinct), "set_id")
     blocks = member.groupBy("family").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
@@ -184,21 +183,42 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
               .select("set_id", "shingles", "firsts", "family", F.least("own", "other").alias("low"),
                       F.greatest("own", "other").alias("high")))
     # Without this the blocks of a family would stay where the join on the family left them.
-    placed = placed.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "family", "low", "high")
+    placed = placed.repartition(int(described.sparkSession.conf.get("spark.sql.shuffle.partitions")), "family", "low", "high")
     links = placed.groupBy("family", "low", "high").applyInArrow(_links, "a long, b long")
     groups = components(links).select(F.col("node").alias("set_id"), "component")
-    ids = (described.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-           .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    smallest = ids.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    return (described.where("set_id is not null").groupBy("set_id").agg(first)
+            .join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
+
+
+def near_duplicate_groups(docs: DataFrame) -> DataFrame:
+    """doc_id, n_shingles and component_id (the smallest doc_id of the group) of every document.
+
+    Texts without words, null ones included, are linked with nothing. Equal texts share a group.
+    Rows with equal ids and different texts count as one document in the groups of both.
+    """
+    shared_dir(docs.sparkSession)
+    described = settled(_sets(docs))
+    ids = _grouped(described)
+    smallest = ids.groupBy("component").agg(F.min("first.doc_id").alias("component_id"))
     named = ids.join(smallest, "component").select("set_id", "component_id")
     return described.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents whose id names their group: one of each group stays, with all its columns."""
-    first = near_duplicate_groups(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates(["doc_id"])
+    """The first document of each group, with all its columns, and every text without words.
+
+    Rows of different groups stay apart even where their ids are null or equal.
+    """
+    shared_dir(docs.sparkSession)
+    firsts = _grouped(settled(_sets(docs))).groupBy("component").agg(F.min("first").alias("first"))
+    firsts = firsts.select(F.col("first.doc_id").alias("_first"), F.col("first.text_hash").alias("_first_text"))
+    has_words = F.coalesce(F.col("text").rlike(WORD), F.lit(False))
+    kept = (docs.where(has_words).withColumn("_text", F.expr(_TEXT_HASH))
+            .join(firsts, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_text") == F.col("_first_text")), "left_semi")
+            .dropDuplicates(["doc_id", "_text"]).drop("_text"))
+    return kept.unionByName(docs.where(~has_words))
 
 
 def grouped_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,6 +101,14 @@ def test_near_duplicates(spark, tables, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group.values()))
 
 
+def test_distinct_texts_stay_whatever_their_ids(spark):
+    one, two, three = (" ".join(prose(name, 30)) for name in ("one", "two", "three"))
+    rows = [(None, one), (None, two), (None, two), (7, one), (7, three), (7, three), (8, three), (None, None), (None, ""), (7, " ")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(
+        [(7, one), (None, two), (7, three), (None, None), (None, ""), (7, " ")])
+
+
 def test_families_larger_than_a_block(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 7)
     base = prose("family", 120)
