@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # An odd factor and its inverse modulo 2**64, so that prefix sums can be shifted back.
 _STEP = 0xD6E8FEB86659FD93
 _BACK = pow(_STEP, -1, 1 << 64)
@@ -41,15 +41,19 @@ def _ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return mixed((sums[ends] - sums[starts]) * _powers(_STEP, len(values) + 1)[starts])
 
 
-def word_hashes(texts: list[bytes], fold: bool = False, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word of all texts, number of words of each text); ``fold`` ignores the case of A to Z."""
+def word_hashes(texts: list[bytes], fold: bool = False, block: int = 1 << 20,
+                gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word of all texts, number of words of each text); ``fold`` ignores the case of A to Z.
+
+    ``gaps`` tells for each of the 256 bytes whether it separates words; a line feed must.
+    """
     hashes, counts, part, size = [], [], [], 0
     for i, text in enumerate(texts):
         part.append(text)
         size += len(text)
         if size >= block or i == len(texts) - 1:
             data = np.frombuffer(b"\n".join([*part, b""]), np.uint8)
-            edges = np.diff(np.concatenate([[True], _SPACE[data]]).astype(np.int8))
+            edges = np.diff(np.concatenate([[True], gaps[data]]).astype(np.int8))
             starts, ends = np.flatnonzero(edges < 0), np.flatnonzero(edges > 0)
             hashes.append(_ranges(_LETTERS[fold][data], starts, ends))
             limits = np.cumsum([len(t) + 1 for t in part])
