@@ -31,12 +31,12 @@ from opinari.session import scratch_path
 TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _GAPS = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 # Documents and bytes of text that a range holds at most (one document at least).
-RANGE_DOCUMENTS, RANGE_BYTES = 1 << 12, 8 << 20
+RANGE_DOCUMENTS, RANGE_BYTES = 1 << 12, 4 << 20
 # Items searched for at once, and document ranges that a search halves at once.
 ITEMS, HALVED = 2000, 256
 INDEX = "documents array<{key}>, terms binary, counts binary, quarters binary, distances binary, levels array<int>"
 _CHILDREN = np.array([[bin(mask & (1 << q) - 1).count("1") if mask >> q & 1 else -1 for q in range(4)] for mask in range(16)])
-_FILLED = np.array([bin(mask).count("1") for mask in range(16)])
+_FILLED = np.array([bin(mask).count("1") for mask in range(16)], np.uint8)
 
 
 def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -81,8 +81,8 @@ class Treap:
     @classmethod
     def unpack(cls, quarters: np.ndarray, distances: np.ndarray, levels: list[int]) -> Treap:
         filled = _FILLED[quarters]
-        first = np.cumsum(filled) - filled + 1
-        highest, at = [distances[:1].astype(np.int64)], 0
+        first = (np.cumsum(filled) - filled + 1).astype(np.int32)
+        highest, at = [distances[:1]], 0
         for n in levels:
             below = np.repeat(highest[-1], filled[at:at + n])
             start = 1 + int(filled[:at].sum())
@@ -190,9 +190,19 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id", larges
     return docs.select(key, text).mapInArrow(run, schema), int(with_terms), int(all_terms)
 
 
-def _find(terms: bytes, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
+    """The ranges of an index one by one, as views of the batches that hold them."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield {name: column[i] for name, column in zip(batch.schema.names, batch.columns)}
+
+
+def _numbers(value: pa.Scalar, kind: str) -> np.ndarray:
+    return np.frombuffer(value.as_buffer(), kind)
+
+
+def _find(own: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(place of every wanted term in the range's sorted terms, whether it is there)."""
-    own = np.frombuffer(terms, np.uint64)
     at = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
     return at, own[at] == wanted
 
@@ -229,10 +239,9 @@ def _best(index: DataFrame, with_terms: int, items: pa.Table, kind: str, k: int)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted), np.int64)
-        for batch in batches:
-            for terms, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                at, there = _find(terms, wanted)
-                total += np.where(there, np.frombuffer(counts, "<u4").reshape(2, -1)[1][at], 0)
+        for row in _rows(batches):
+            at, there = _find(_numbers(row["terms"], "<u8"), wanted)
+            total += np.where(there, _numbers(row["counts"], "<u4").reshape(2, -1)[1][at], 0)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"term": pa.array(seen, pa.int64()), "df": pa.array(total[seen], pa.int64())})
 
@@ -246,21 +255,20 @@ def _best(index: DataFrame, with_terms: int, items: pa.Table, kind: str, k: int)
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best: list[list[tuple]] = [[] for _ in queries]
         key_type = pa.null()
-        for batch in batches:
-            key_type = batch.column(0).type.value_type
-            for keys, terms, counts, quarters, distances, levels in zip(*(c.to_pylist() for c in batch.columns)):
-                treap = Treap.unpack(np.frombuffer(quarters, np.uint8), np.frombuffer(distances, "<u4"), levels)
-                at, there = _find(terms, wanted)
-                rows = np.frombuffer(counts, "<u4").reshape(2, -1)[0][at].astype(np.int64)
-                width = (len(keys) - 1).bit_length()
-                cells = treap.reach(rows, width)
-                for i, query in enumerate(queries):
-                    own = query[there[query] & (weight[query] > 0)]
-                    if len(own):
-                        least = -best[i][-1][0] if len(best[i]) == k else 1
-                        columns, scores = treap.best(rows[own], cells[own], weight[own], width, k, least)
-                        fresh = [(-s, keys[c] is not None, keys[c]) for c, s in zip(columns.tolist(), scores.tolist())]
-                        best[i] = sorted(best[i] + fresh)[:k]
+        for row in _rows(batches):
+            keys, key_type = row["documents"].values, row["documents"].type.value_type
+            treap = Treap.unpack(_numbers(row["quarters"], "u1"), _numbers(row["distances"], "<u4"), row["levels"].as_py())
+            at, there = _find(_numbers(row["terms"], "<u8"), wanted)
+            rows = _numbers(row["counts"], "<u4").reshape(2, -1)[0][at].astype(np.int64)
+            width = (len(keys) - 1).bit_length()
+            cells = treap.reach(rows, width)
+            for i, query in enumerate(queries):
+                own = query[there[query] & (weight[query] > 0)]
+                if len(own):
+                    least = -best[i][-1][0] if len(best[i]) == k else 1
+                    columns, scores = treap.best(rows[own], cells[own], weight[own], width, k, least)
+                    fresh = zip((-scores).tolist(), keys.take(pa.array(columns)).to_pylist())
+                    best[i] = sorted(best[i] + [(score, key is not None, key) for score, key in fresh])[:k]
         found = [(name, document, -score) for name, own in zip(names, best) for score, _, document in own]
         columns = list(zip(*found))
         if len(found):
