@@ -19,7 +19,7 @@ from opinari.functions.text import clean_text_adhoc as _clean_adhoc
 from opinari.functions.text import clean_text_folded as _clean_folded
 from opinari.operators import aggregates, export, paging, sketches
 from opinari.operators.validation import validate_labels as _validate_labels
-from opinari.plans import modeling, rejects, scoring
+from opinari.plans import held_out, modeling, rejects, scoring
 from opinari.plans.ingest import bronze_from_records
 from opinari.plans.training import DEFAULT_VERSION, TrainResult, train_model as _train_model
 from opinari.schemas import COMMENT_LINE, PREDICT_REQUEST, RAW_RECORD
@@ -193,6 +193,12 @@ def prediction_docs_to_table(spark: SparkSession, tables_dir: str, out_path: str
     return docs_to_table(spark, prediction_docs(spark, tables_dir), out_path or scratch_path(spark, "predictions"))
 
 
+def remove_retried_batches(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store the predictions by day, delete batches that a retry stored twice and correct the daily counts."""
+    from opinari.plans import retries
+    return retries.remove_retried_batches(spark, prediction_docs(spark, tables_dir), out_path or scratch_path(spark, "prediction-days"))
+
+
 # --- labelled records --------------------------------------------------------------
 
 def validate_labels(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
@@ -239,6 +245,22 @@ def rescore_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return modeling.rescore_changes(prediction_docs(spark, tables_dir), modeling.fit_full(raw_records(spark, tables_dir)))
 
 
+def cross_validate_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes and logistic regression compared on texts that neither has seen."""
+    return held_out.cross_validate(spark, raw_records(spark, tables_dir))
+
+
+def suspect_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled comments whose label differs from what a model predicts that never saw their text."""
+    return held_out.suspect_labels(spark, raw_records(spark, tables_dir))
+
+
+def weekly_retraining(spark: SparkSession, tables_dir: str, model_root: str | None = None) -> DataFrame:
+    """What weekly retraining on people's reviews gains over a model that is never retrained."""
+    return held_out.weekly_retraining(spark, raw_records(spark, tables_dir), comment_lines(spark, tables_dir),
+                                      spark.read.parquet(_path(tables_dir, "line_reviews")), model_root or scratch_path(spark, "weekly-models"))
+
+
 # --- bronze, training and scoring --------------------------------------------------
 
 def comment_lookup(spark: SparkSession, tables_dir: str, ids: DataFrame | list[int] | None = None,

@@ -27,6 +27,7 @@ CASES = [
     ("daily_label_shares", catalog.daily_label_share),
     ("model_version_label_mix", catalog.model_version_summary),
     ("late_lines_by_arrival_day", catalog.late_lines_daily),
+    ("daily_counts_without_retried_batches", catalog.remove_retried_batches),
 ]
 
 
