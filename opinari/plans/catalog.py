@@ -193,6 +193,14 @@ def prediction_docs_to_table(spark: SparkSession, tables_dir: str, out_path: str
     return docs_to_table(spark, prediction_docs(spark, tables_dir), out_path or scratch_path(spark, "predictions"))
 
 
+def trending_words(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Store word counts per day and label, and show which words rose most in each week."""
+    from opinari.plans import word_trends
+    path = out_path or scratch_path(spark, "daily-words")
+    word_trends.daily_word_counts(prediction_docs(spark, tables_dir)).write.mode("overwrite").partitionBy("day").parquet(path)
+    return word_trends.trending_words(word_trends.read_daily_word_counts(spark, path))
+
+
 def remove_retried_batches(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the predictions by day, delete batches that a retry stored twice and correct the daily counts."""
     from opinari.plans import retries

@@ -18,10 +18,28 @@ def stored(spark: SparkSession, table_root: str) -> DataFrame:
     return read_predictions(spark, table_root).withColumnRenamed("id", "doc_id").drop("batch_seq")
 
 
+def _batches(spark: SparkSession, table_root: str) -> list[int]:
+    """The table's batches, newest first, from the list of its files, none of which is opened."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(table_root)
+    return [r[0] for r in files.select(F.col("batch_seq").cast("long").alias("seq")).distinct().orderBy(F.desc("seq")).collect()]
+
+
 def list_predictions(spark: SparkSession, table_root: str, sentiment: str | None = None, start_date=None,
                      end_date=None, limit: int | None = 100, cursor: str | None = None) -> DataFrame:
-    """The newest page of predictions (filters optional) with its next cursor."""
-    return default_missing(paging.list_page(stored(spark, table_root), sentiment, start_date, end_date, limit, cursor))
+    """The newest page of predictions (filters optional) with its next cursor.
+
+    Ids rise with their batch, so batches are read from the newest (or the cursor's) on, eight
+    times as many at each try, until the page is full. A first page of a large table reads its last batches only.
+    """
+    batches, tried = _batches(spark, table_root), 1
+    if cursor and (newest := cursor.split("-")[0]).isdigit():
+        batches = [seq for seq in batches if seq <= int(newest)]
+    while True:
+        recent = read_predictions(spark, table_root).where(F.col("batch_seq").isin(batches[:tried]) if tried < len(batches) else F.lit(True))
+        page = paging.list_page(recent.withColumnRenamed("id", "doc_id").drop("batch_seq"), sentiment, start_date, end_date, limit, cursor)
+        if tried >= len(batches) or page.count() >= paging.effective_limit(limit):
+            return default_missing(page)
+        tried *= 8
 
 
 def prediction_stats(spark: SparkSession, table_root: str, start_date=None, end_date=None) -> DataFrame:

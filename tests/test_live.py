@@ -3,11 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from opinari.operators import paging
 from opinari.operators.naive_bayes import SentimentModel
 from opinari.plans import live, modeling
 from opinari.plans.rejects import rejected_inputs
-from opinari.schemas import PREDICT_REQUEST, PREDICTION_DOC, RAW_RECORD
+from opinari.schemas import PREDICT_REQUEST, PREDICTION_DOC, PREDICTION_TABLE, RAW_RECORD
+from opinari.sources.predictions import prediction_id, write_prediction_batches
 from opinari.sources.streams import line_stream
 from opinari.streaming.classify import start_stream_classify
 
@@ -39,6 +42,22 @@ def test_streamed_lines_are_listed_and_counted(spark, tmp_path, model):
     assert sorted(texts) == ["bad awful", "great fun", "great great"]
 
 
+def test_listing_reads_the_newest_batches_first(spark, tmp_path):
+    table = str(tmp_path / "table")
+    rows = spark.range(300).select(F.lit(None).cast(PREDICTION_TABLE["probabilities"].dataType).alias("probabilities"), F.lit(1.0).alias("confidence"),
+                                   F.timestamp_seconds("id").alias("ingested_at"), *(F.lit("x").alias(c) for c in ("text_original", "text_clean", "model_version")),
+                                   F.when(F.col("id") % 50 == 0, "rare").otherwise("often").alias("prediction"), (F.col("id") % 10).alias("comment_id"),
+                                   F.floor(F.col("id") / 10).alias("batch_seq"))
+    write_prediction_batches(rows.withColumn("id", prediction_id(F.col("batch_seq"), F.col("comment_id"))), table)
+    whole = live.stored(spark, table)
+    for sentiment, limit, cursor in ((None, 5, None), (None, 25, None), ("rare", 4, None), ("rare", 100, None), (None, 7, "000000000012-0000000000000000003"), (None, 3, "0")):
+        got = live.list_predictions(spark, table, sentiment, limit=limit, cursor=cursor)
+        want = paging.list_page(whole, sentiment, limit=limit, cursor=cursor)
+        assert [tuple(r) for r in got.select("doc_id", "next_cursor").collect()] == [tuple(r) for r in want.select("doc_id", "next_cursor").collect()]
+    scan = live.list_predictions(spark, table, limit=5)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_seq" in scan and "= 29)" in scan
+
+
 def test_rejected_inputs(spark):
     # Records made up for the test.
     records = spark.createDataFrame([("a.csv", 1, "x", "Positivo"), ("a.csv", 2, None, None), ("a.csv", 3, "x", "neutral ")],
