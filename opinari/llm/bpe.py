@@ -13,11 +13,14 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 from functools import cached_property, lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +34,11 @@ _SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 # A single space between two visible characters always starts a new token.
 _BOUNDARY = re.compile(rf"(?<=[^ {_SPACES}]) (?=[^ {_SPACES}])")
 _RARE_SPACE = re.compile("[" + _SPACES.replace("\t-\r", "\t\v-\r") + "]")
+# The same pattern as the library writes it.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 40
-# Words remembered by a worker before it starts afresh.
+_GROUPS = 64
+# Words that a worker remembers.
 _REMEMBERED = 250_000
 
 
@@ -63,6 +69,23 @@ class Vocabulary:
         self.byte_id = [0] * 256
         for letter, byte in letters.items():
             self.byte_id[byte] = ids[letter]
+
+    @cached_property
+    def library(self) -> tiktoken.Encoding | None:
+        """The same vocabulary for a fast library; None if its ids do not rise in the order of merging, as that needs."""
+        merged = [m & 0xFFFFF for m in self.merges.values()]
+        if merged != sorted(merged):
+            return None
+        ranks = {token: i for i, token in self.bytes_of.items() if i not in self.special.values()}
+        return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=self.special)
+
+    @cached_property
+    def spelling(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(the bytes of all tokens in a row, where those of each id begin, how many they are)."""
+        tokens = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        size = np.array([len(token) for token in tokens])
+        return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size, size
+
     @cached_property
     def merges(self) -> dict[tuple[int, int], int]:
         """By pair of ids: the merge's rank in the upper bits, the merged id in the lower."""
@@ -122,12 +145,22 @@ class _Words(dict):
         text = self._lead + word
         packed = self._lexicon.get(text.encode()) if self._lexicon else None
         if packed is None:
-            tokens = [text] if word.isalpha() else _SPLIT.findall(text)
-            ids = [i for token in tokens for i in self._vocabulary.merge(token.encode())]
-            packed = np.asarray(ids, "<u4").tobytes()
+            packed = self._merged(text).astype("<u4").tobytes()
         self[word] = packed
         return packed
 
+    def forget(self, most: int) -> None:
+        """Drop the older half of more than ``most`` words."""
+        if len(self) > most:
+            for word in list(islice(self, len(self) // 2)):
+                del self[word]
+
+    def _merged(self, text: str) -> np.ndarray:
+        if self._vocabulary.library:
+            with suppress(ValueError):  # a run of over a million spaces, which the library's pattern gives up on
+                return self._vocabulary.library.encode_to_numpy(text, disallowed_special=())
+        return np.asarray([i for token in _SPLIT.findall(text) for i in self._vocabulary.merge(token.encode())])
+
 
 class Encoder:
     """Encodes texts to packed ids; equals the vocabulary's own tokenizer without added tokens."""
@@ -143,19 +176,22 @@ class Encoder:
         return self._segment(text)
 
     def _segment(self, text: str) -> bytes:
-        if len(self._spaced) > _REMEMBERED:
-            self._spaced.clear()
-        if len(self._plain) > _REMEMBERED // 10:
-            self._plain.clear()
+        self._spaced.forget(_REMEMBERED)
+        self._plain.forget(_REMEMBERED // 10)
         words = text.split(" ") if _even(text) else _BOUNDARY.split(text)
         return self._plain[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 20_000) -> list[str]:
-    """About the ``size`` most frequent space-separated words of all texts, from a bounded sketch."""
+    """About the ``size`` most frequent space-separated words of all texts, from bounded sketches.
+
+    Sketches of single tasks are joined in ``_GROUPS`` groups first, so that no task joins them all.
+    """
     words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word")).where("length(word) between 1 and 40")
-    top = words.agg(F.expr(f"approx_top_k(word, {size}, {10 * size})").alias("top")).first()["top"]
-    return [row["item"] for row in top or []]
+    parts = words.groupBy(F.spark_partition_id() % _GROUPS).agg(F.expr(f"approx_top_k_accumulate(word, {4 * size})").alias("sketch"))
+    joined = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
+    top = joined.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()
+    return [row["item"] for row in top["top"]] if top else []
 
 
 @lru_cache(maxsize=2)
@@ -163,6 +199,12 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str, lexicon: bytes) -> Encoder:
+    """One encoder for the life of a worker, with the words that it remembers from earlier tasks."""
+    return Encoder(_vocabulary(vocabulary), Lexicon(lexicon))
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
            lexicon_size: int = 20_000) -> DataFrame:
     """Add the packed token ids of every whole text (null or empty: no ids).
@@ -177,8 +219,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compile_lexicon(entries)))
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        file, lexicon = shared.value
-        return each(arrays, per_text(Encoder(_vocabulary(file), Lexicon(lexicon)), pa.binary()))
+        return each(arrays, per_text(_encoder(*shared.value), pa.binary()))
 
     return docs.withColumn(ids, _udf(run, "binary")(F.col(text)))
 
@@ -186,11 +227,14 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 def decode(tokens: Column, vocabulary: str) -> Column:
     """The text of packed token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bytes_of = _vocabulary(vocabulary).bytes_of.__getitem__
+        letters, first, size = _vocabulary(vocabulary).spelling
 
         def text_of(packed: bytes | str) -> str:
-            ids = np.frombuffer(packed or b"", "<u4").tolist()
-            return b"".join(map(bytes_of, ids)).decode("utf-8", "replace")
+            ids = np.frombuffer(packed or b"", "<u4")
+            lengths = size[ids]
+            ends = np.cumsum(lengths)
+            at = np.repeat(first[ids] - ends + lengths, lengths) + np.arange(lengths.sum())
+            return letters[at].tobytes().decode("utf-8", "replace")
         return each(arrays, per_text(text_of, pa.string()))
 
     return _udf(run, "string")(tokens)

@@ -1,7 +1,7 @@
 """Document fingerprints that add up: a homomorphic hash of the multiset of paragraphs.
 
 Every paragraph hashes to a vector of ``LANES`` entries of plus or minus one; a document's
-fingerprint is their sum, lane by lane, modulo 2**16. The order of paragraphs does not
+fingerprint is their sum, lane by lane, modulo 2**32. The order of paragraphs does not
 matter, equal texts have equal fingerprints, and paragraphs can be added or taken out
 without the rest of the text. The scalar product of two fingerprints estimates how many
 paragraphs they share, within about ``sqrt(2 / LANES)`` of their number.
@@ -10,6 +10,8 @@ paragraphs they share, within about ``sqrt(2 / LANES)`` of their number.
 from __future__ import annotations
 
 import hashlib
+import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,27 +23,44 @@ from opinari.llm.exchange import with_range
 from opinari.llm.texts import documents, each, per_text
 
 LANES = 128
+# Pieces of more bytes than this are cut further: after a word in 16, or 16 words, or 64 bytes without a space.
+_LONG, _WORDS = 400, 16
+_WORD = re.compile(rb"\s*\S{1,64}")
 
 
 def paragraphs(text: str) -> list[bytes]:
-    """Non-blank pieces between line breaks; a sentence end before a space also ends a paragraph."""
+    """Non-blank pieces between line breaks; a sentence end before a space also ends a paragraph.
+
+    Long pieces are cut after words chosen by their hash, so that an edit changes only the pieces
+    near it, also in texts without line breaks or sentences.
+    """
     pieces = text.encode().replace(b". ", b".\n").split(b"\n")
-    return [p for p in map(bytes.strip, pieces) if p]
+    return [p for piece in map(bytes.strip, pieces) if piece for p in (_cut(piece) if len(piece) > _LONG else (piece,))]
+
+
+def _cut(piece: bytes) -> list[bytes]:
+    parts, words = [], []
+    for word in _WORD.findall(piece):
+        words.append(word)
+        if len(words) == _WORDS or zlib.crc32(word) % _WORDS == 0:
+            parts.append(b"".join(words))
+            words = []
+    return [*parts, b"".join(words)] if words else parts
 
 
 def vector(text: str) -> np.ndarray:
-    """The sum of the paragraphs' vectors, modulo 2**16; empty texts give zeros."""
+    """The sum of the paragraphs' vectors, modulo 2**32; empty texts give zeros."""
     digests = b"".join([hashlib.blake2b(p, digest_size=LANES // 8).digest() for p in paragraphs(text)])
     bits = np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, LANES)
-    return (2 * bits.sum(0, dtype=np.int64) - len(bits)).astype(np.uint16)
+    return (2 * bits.sum(0, dtype=np.int64) - len(bits)).astype(np.uint32)
 
 
 def write(values: np.ndarray) -> str:
-    return values.astype(">u2").tobytes().hex()
+    return values.astype(">u4").tobytes().hex()
 
 
 def read(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(bytes.fromhex(fingerprint), ">u2").astype(np.uint16)
+    return np.frombuffer(bytes.fromhex(fingerprint), ">u4").astype(np.uint32)
 
 
 def insert(fingerprint: str, text: str) -> str:
@@ -58,7 +77,7 @@ def likeness(one: str, other: str) -> float:
     """Estimated share of common paragraphs, 0 to 1; equal fingerprints give 1."""
     if one == other:
         return 1.0
-    a, b = (read(x).astype(np.int16).astype(float) for x in (one, other))
+    a, b = (read(x).astype(np.int32).astype(float) for x in (one, other))
     both = a @ b
     return float(min(1.0, max(0.0, both / (a @ a + b @ b - both))))
 

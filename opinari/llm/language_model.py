@@ -66,9 +66,9 @@ class CountFilter:
         return found
 
 
-def approximate(levels: np.ndarray) -> np.ndarray:
-    """Counts from numbers of levels: the middle of the highest level."""
-    return np.where(levels > 1, 0.75 * 2.0**levels, levels)
+def at_least(levels: np.ndarray) -> np.ndarray:
+    """The lowest count that takes so many levels, 0 for none."""
+    return np.where(levels > 0, 0.5 * 2.0**levels, 0)
 
 
 def _tokens(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +93,8 @@ def score(docs: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id, text and train. Returned are doc_id, train, n_tokens, n_known (tokens seen
     in training), train_tokens, base_score (exact unigram model) and score (bigram model from
-    the filters, interpolated with its unigrams). Null and empty texts hold one token, the end.
+    the filters, interpolated with the unigrams). Bigram counts are rounded down and divided by exact
+    ones, so the probabilities of what can follow a token add up to 1 at most. Null and empty texts hold one token, the end.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -166,9 +167,9 @@ def score(docs: DataFrame) -> DataFrame:
         exact = (counts & ~_FIRST_HOLDER)[np.argsort(hashes)][np.unique(tokens, return_inverse=True)[1]]
         by_owner = found.filter(pc.is_null(found["hashes"])).sort_by("owner")["counts"].to_pylist()
         _, place = np.unique(np.concatenate([tokens, _pairs(before, tokens)]), return_inverse=True)
-        seen, together = np.split(approximate(np.frombuffer(b"".join(by_owner), np.uint8))[place], 2)
-        context = np.roll(seen, 1)  # the last token is an end, which also precedes the first
-        alone = (seen + 0.1) * unit
+        together = at_least(np.frombuffer(b"".join(by_owner), np.uint8))[place][len(tokens):]
+        context = np.roll(exact, 1).astype(float)  # the last token is an end, which also precedes the first
+        alone = (exact + 0.1) * unit
         trust = context / (context + 50)
         together = np.minimum(1, together / np.maximum(1, context))
         cuts = np.cumsum(lengths) - lengths

@@ -110,7 +110,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = False
     Returns the columns of ``docs`` with ``size`` (words), ``source_size``, ``target``, ``shard`` and
     ``taken`` (words of the piece in that slot; null shard and 0 where no slot takes it). With
     ``with_text`` the column ``text`` holds the taken words, otherwise it is dropped. Null and
-    empty texts have one row that takes nothing. ``docs`` is read twice.
+    empty texts have one row that takes nothing. ``docs`` is read twice; its other columns must not
+    have the names of the added ones.
     """
     n_docs = docs.count()
     packed = _packed(docs, max(1, n_docs // _DOCS_PER_BIN))
@@ -147,9 +148,11 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = False
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """The mixed corpus with the columns of ``docs``: a row for each piece of a document in each slot."""
-    return (mix(docs, with_text=True).where("taken > 0").withColumn("n_chars", F.length("text").cast("long"))
-            .select(*docs.columns))
+    """The mixed corpus with the columns of ``docs``, whatever their names: a row for each piece of a document in each slot."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    taken = mix(docs.select("doc_id", "text", "source", others.alias("_others")), with_text=True).where("taken > 0")
+    anew = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return taken.select(*[anew.get(c, F.col(f"_others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def taken_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

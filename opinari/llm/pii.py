@@ -78,7 +78,8 @@ class SpanFinder:
                         start -= 1
                     if m := _IP.match(text, start):
                         ip = m.end()
-                        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+                        parts = [part.lstrip("0") for part in m[0].split(".")]
+                        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
                             spans.append(("ip", start, ip))
             elif anchor == "@":
                 start = last

@@ -20,6 +20,8 @@ from opinari.llm.texts import documents, each, per_text
 from opinari.llm.traits import TRAITS, traits
 
 BOILERPLATE, CONTENT = 0, 1
+# Lines fitted as one sequence, and the share of odd lines in good texts.
+RUN, ODD = 40, 0.02
 
 
 @dataclass
@@ -30,31 +32,44 @@ class LineField:
     move: np.ndarray
 
     @classmethod
-    def fit(cls, texts: list[list[str]], good: list[int], steps: int = 300, rate: float = 0.3,
-            decay: float = 1e-3) -> LineField:
-        """Maximise the likelihood of line labels by gradient ascent.
+    def fit(cls, texts: list[list[str]], good: list[int]) -> LineField:
+        """Learn to label lines from texts of which only the whole is judged.
 
-        ``texts`` holds the lines of each training text; its lines carry the label of the
-        text as a whole. Without texts of both kinds every line counts as content.
+        All lines of good texts are content. A poor text is rarely poor in every line, so lines are first
+        told apart one by one; those of poor texts that look like all but the oddest ``ODD`` of the
+        lines of good texts then count as content as well, and the chain is fitted on these labels.
+        Without texts of both kinds every line counts as content.
         """
-        width = len(TRAITS) + 1
-        field = cls(np.zeros((width, 2)), np.zeros((2, 2)))
         if len(set(good)) < 2:
+            field = cls(np.zeros((len(TRAITS) + 1, 2)), np.zeros((2, 2)))
             field.emit[0, CONTENT] = 1.0
             return field
-        longest = max(map(len, texts))
-        x = np.zeros((len(texts), longest, width))
-        real = np.zeros((len(texts), longest))
-        for i, lines in enumerate(texts):
-            x[i, :len(lines)], real[i, :len(lines)] = _rows(lines), 1
-        y = np.eye(2)[np.asarray(good)][:, None, :] * real[:, :, None]
+        # Long texts are fitted in runs of lines, so that none is cut.
+        runs = [(_rows(lines[i:i + RUN]), label) for lines, label in zip(texts, good) for i in range(0, len(lines), RUN)]
+        rows = [run for run, _ in runs]
+        single = cls._fitted(rows, [np.full(len(run), label) for run, label in runs], steps=200, chain=False)
+        leaning = [run @ (single.emit[:, CONTENT] - single.emit[:, BOILERPLATE]) for run in rows]
+        least = np.quantile(np.concatenate([lean for lean, (_, label) in zip(leaning, runs) if label]), ODD)
+        return cls._fitted(rows, [(lean > least) | bool(label) for lean, (_, label) in zip(leaning, runs)])
+
+    @classmethod
+    def _fitted(cls, rows: list[np.ndarray], labels: list[np.ndarray], steps: int = 300, chain: bool = True,
+                rate: float = 20.0, decay: float = 1e-5) -> LineField:
+        """Maximise the likelihood of line labels by gradient ascent; without ``chain`` lines are independent."""
+        longest, width = max(map(len, rows)), len(TRAITS) + 1
+        field = cls(np.zeros((width, 2)), np.zeros((2, 2)))
+        x, real, y = np.zeros((len(rows), longest, width)), np.zeros((len(rows), longest)), np.zeros((len(rows), longest, 2))
+        for i, (run, label) in enumerate(zip(rows, labels)):
+            x[i, :len(run)], real[i, :len(run)] = run, 1
+            y[i, np.arange(len(run)), label.astype(int)] = 1
         pairs = real[:, 1:] * real[:, :-1]
         share = 1 / real.sum()
         wanted = np.einsum("ntf,ntl->fl", x, y), np.einsum("nta,ntb->ab", y[:, :-1], y[:, 1:])
         for _ in range(steps):
             line, pair = field._expected(x, real, pairs)
-            field.emit += rate * (share * 10 * (wanted[0] - np.einsum("ntf,ntl->fl", x, line)) - decay * field.emit)
-            field.move += rate * (share * 10 * (wanted[1] - pair) - decay * field.move)
+            field.emit += rate * (share * (wanted[0] - np.einsum("ntf,ntl->fl", x, line)) - decay * field.emit)
+            if chain:
+                field.move += rate * (share * (wanted[1] - pair) - decay * field.move)
         return field
 
     def _expected(self, x: np.ndarray, real: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,13 +112,13 @@ def _rows(lines: list[str]) -> np.ndarray:
     return np.column_stack([np.ones(len(lines)), values])
 
 
-def learn_field(docs: DataFrame, labels: DataFrame, sample: int = 1000, lines: int = 40) -> LineField:
-    """Fit the chain on the first ``lines`` lines of ``sample`` labelled documents, picked by hash."""
+def learn_field(docs: DataFrame, labels: DataFrame, sample: int = 1000) -> LineField:
+    """Fit the chain on the whole texts of ``sample`` labelled documents, picked by hash."""
     picked = (labels.where("quality is not null and doc_id is not null").select("doc_id", "quality").distinct()
               .orderBy(F.xxhash64("doc_id", "quality"), "doc_id").limit(sample))
-    rows = (docs.select("doc_id", F.expr(f"slice(filter(split(text, '\\n'), l -> l != ''), 1, {lines})").alias("lines"))
+    rows = (docs.select("doc_id", F.expr("filter(split(text, '\\n'), l -> l != '')").alias("lines"))
             .join(F.broadcast(picked), "doc_id").where("size(lines) > 0").orderBy("doc_id").collect())
-    return LineField.fit([[line[:2000] for line in r["lines"]] for r in rows], [int(r["quality"] == 1) for r in rows])
+    return LineField.fit([r["lines"] for r in rows], [int(r["quality"] == 1) for r in rows])
 
 
 _MEASURES = {"n_words": "long", "word_chars": "long", "n_symbols": "long", "n_dup_lines": "long",

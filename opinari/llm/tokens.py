@@ -6,31 +6,22 @@ from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
-import tiktoken
 
 from opinari.llm.bpe import Encoder, Vocabulary
 
-# How byte-level vocabularies cut a text before merging.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @lru_cache(maxsize=2)
 def tokenizer(vocabulary: str) -> Callable[[str], np.ndarray]:
     """A function from text to ids (unsigned 32-bit) as the vocabulary's own tokenizer gives them.
 
-    ``vocabulary`` is the JSON text of a byte-level BPE vocabulary whose ids rise in the order of
-    its merges. Special tokens in a text get their own ids.
+    ``vocabulary`` is the JSON text of a byte-level BPE vocabulary. Special tokens in a text get their own ids.
     """
     parsed = Vocabulary(vocabulary)
-    merged = [m & 0xFFFFF for m in parsed.merges.values()]
-    if merged != sorted(merged):
-        raise ValueError("the vocabulary's ids do not follow its merges")
-    ranks = {token: i for i, token in parsed.bytes_of.items() if i not in parsed.special.values()}
-    fast, exact = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=parsed.special), Encoder(parsed)
+    exact = Encoder(parsed)
 
     def ids_of(text: str) -> np.ndarray:
         try:
-            return fast.encode_to_numpy(text, allowed_special="all")
-        except ValueError:  # a run of over a million spaces, which the library's pattern gives up on
+            return parsed.library.encode_to_numpy(text, allowed_special="all")
+        except (AttributeError, ValueError):  # no library for this vocabulary, or a run of over a million spaces
             return np.frombuffer(exact(text), "<u4")
     return ids_of

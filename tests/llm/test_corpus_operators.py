@@ -6,11 +6,13 @@ import os
 import re
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from opinari.llm import bpe, fingerprint, language_model, mixing, near_duplicates, pii, quality_model, quality_rules, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, hashes string"
@@ -150,15 +152,23 @@ def test_bigram_scores(spark, tables, texts):
     alone = Counter(w for tokens in trained for w in tokens)
     pairs = Counter(p for tokens in trained for p in zip([None, *tokens], tokens))
     unit = 1 / (sum(alone.values()) + 0.1 * (len(alone) + 1))
-    level = lambda c: 0.75 * 2 ** c.bit_length() if c > 1 else c
+    level = lambda c: 2 ** (c.bit_length() - 1) if c else 0
     for key, row in by_id(language_model.scored_documents(spark, tables)).items():
         expected = 0
         for before, word in zip([None, *lower[key]], lower[key]):
-            context = level(alone[before])
+            context = alone[before]
             trust = context / (context + 50)
             together = min(1, level(pairs[before, word]) / max(1, context))
-            expected += math.log10(trust * together + (1 - trust) * (level(alone[word]) + 0.1) * unit)
+            expected += math.log10(trust * together + (1 - trust) * (alone[word] + 0.1) * unit)
         assert row.score == pytest.approx(expected, rel=0.01)
+    for before, context in alone.items():
+        follow = sum(level(n) for (a, _), n in pairs.items() if a == before)
+        assert follow <= context
+
+
+def test_no_text_is_likelier_than_certain(spark):
+    docs = spark.createDataFrame([(i, "" if i % 2 else None, True) for i in range(4)], "doc_id long, text string, train boolean")
+    assert all(-1 < r.score <= 0 for r in language_model.score(docs).collect())
 
 
 @pytest.mark.parametrize("n", [10, 10_000, 2_000_000])
@@ -200,6 +210,11 @@ def test_personal_data(spark, tables, texts):
     assert sum(r.n_email for r in found.values()) == 1 and sum(r.n_card for r in found.values()) == 1
 
 
+def test_addresses_with_endless_digits(spark):
+    text = "0" * 5000 + "1.2.3.4 and 1.2.3." + "9" * 5000
+    assert pii.SpanFinder()(text)[0] == ("ip", 0, 5007)
+
+
 def test_quality_rules(spark, tables, texts):
     for key, row in by_id(quality_rules.judged_documents(spark, tables)).items():
         text, w = texts[key] or "", words_of(texts[key])
@@ -211,6 +226,18 @@ def test_quality_rules(spark, tables, texts):
         assert row.base_failed == (len(w) < 50 or 2 * len(covered) > len(w)) and not (row.base_failed and row.kept)
 
 
+def test_lines_are_labelled_together():
+    """Viterbi decoding against trying every labelling; texts may hold lines of both kinds."""
+    good = [[" ".join(prose(f"{i}{j}", 9)) for j in range(5)] for i in range(40)]
+    poor = [[" ".join(prose(f"p{i}", 9)), *["### $$$ %%% &&& ***"] * 3, " ".join(prose(f"q{i}", 9))] for i in range(20)]
+    field = quality_rules.LineField.fit(good + poor, [1] * 40 + [0] * 20)
+    assert field.labels(poor[0]) == [1, 0, 0, 0, 1] and set(field.labels(good[0])) == {1}
+    for lines in (poor[1], good[1][:2] + poor[2][:3], ["###", "a", "", "a b c $"]):
+        scores = quality_rules._rows(lines) @ field.emit
+        total = lambda path: sum(s[p] for s, p in zip(scores, path)) + sum(field.move[a, b] for a, b in zip(path, path[1:]))
+        assert total(field.labels(lines)) == pytest.approx(max(map(total, product((0, 1), repeat=len(lines)))))
+
+
 def test_fingerprints(spark, tables, texts):
     keys = sorted(texts)
     found = by_id(fingerprint.edited_documents(spark, tables))
@@ -221,6 +248,14 @@ def test_fingerprints(spark, tables, texts):
         assert found[key].near_next == pytest.approx(fingerprint.likeness(found[key].fingerprint, found[following].fingerprint))
 
 
+def test_fingerprints_of_long_pieces_and_many_equal_ones():
+    assert fingerprint.write(fingerprint.vector("a line\n" * 65_536)) != fingerprint.write(fingerprint.vector(""))
+    # Made-up texts without any line break or sentence, whose last quarter is replaced.
+    for text in (" ".join(prose("one piece", 900)), "again " * 900, "x" * 9000 + "y" * 3000):
+        edited = text[:len(text) * 3 // 4] + " ".join(prose("other", 900))[:len(text) // 4]
+        assert fingerprint.likeness(*(fingerprint.write(fingerprint.vector(t)) for t in (text, edited))) > 0.4
+
+
 def test_fingerprints_add_up():
     whole = fingerprint.write(fingerprint.vector("a line\nanother line\na third"))
     assert fingerprint.write(fingerprint.vector("a third\na line\nanother line")) == whole
@@ -253,3 +288,20 @@ def test_quality_model_on_held_out_documents(spark, sf001):
     good, bad = ([s for s, label in rows if label == which] for which in (1, 0))
     ahead = sum((g > b) + 0.5 * (g == b) for g in good for b in bad) / (len(good) * len(bad))
     assert ahead > 0.75
+
+
+def test_mix_with_clashing_columns(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    clashing = docs.withColumns({c: F.lit(c) for c in ("size", "target", "source_size", "shard", "taken", "_words", "a.b")})
+    mixed = mixing.mix_documents(clashing)
+    assert mixed.columns == clashing.columns
+    assert {tuple(r) for r in mixed.select("size", "taken", "`a.b`").collect()} == {("size", "taken", "a.b")}
+    assert mixed.count() == mixing.mix_documents(docs).count()
+
+
+@pytest.mark.parametrize("which", ["tables", "empty", "odd"])
+def test_pipeline(spark, request, which):
+    """Every stage runs on small, empty and odd tables, and the tokens are those of some of the words."""
+    found = corpus_pipeline.run(spark, request.getfixturevalue(which)).collect()
+    assert all(r.n_tokens == len(r.ids) // 4 > 0 for r in found)
+    assert bool(found) == (which != "empty")
