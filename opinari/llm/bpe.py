@@ -15,7 +15,6 @@ import re
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import cached_property, lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +37,7 @@ _RARE_SPACE = re.compile("[" + _SPACES.replace("\t-\r", "\t\v-\r") + "]")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 40
 _GROUPS = 64
-# Words that a worker remembers.
-_REMEMBERED = 250_000
+RARE = 8
 
 
 def _byte_letters() -> dict[str, int]:
@@ -134,39 +132,17 @@ class Vocabulary:
         return [i for i in ids if i >= 0]
 
 
-class _Words(dict):
-    """Packed ids by word; a missing word comes from the lexicon or is merged exactly."""
-
-    def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None, lead: str):
-        super().__init__()
-        self._vocabulary, self._lexicon, self._lead = vocabulary, lexicon, lead
-
-    def __missing__(self, word: str) -> bytes:
-        text = self._lead + word
-        packed = self._lexicon.get(text.encode()) if self._lexicon else None
-        if packed is None:
-            packed = self._merged(text).astype("<u4").tobytes()
-        self[word] = packed
-        return packed
-
-    def forget(self, most: int) -> None:
-        """Drop the older half of more than ``most`` words."""
-        if len(self) > most:
-            for word in list(islice(self, len(self) // 2)):
-                del self[word]
-
-    def _merged(self, text: str) -> np.ndarray:
-        if self._vocabulary.library:
-            with suppress(ValueError):  # a run of over a million spaces, which the library's pattern gives up on
-                return self._vocabulary.library.encode_to_numpy(text, disallowed_special=())
-        return np.asarray([i for token in _SPLIT.findall(text) for i in self._vocabulary.merge(token.encode())])
-
-
 class Encoder:
-    """Encodes texts to packed ids; equals the vocabulary's own tokenizer without added tokens."""
+    """Encodes texts to packed ids; equals the vocabulary's own tokenizer without added tokens.
+
+    Frequent words come from the lexicon, which is unfolded once, as a look-up in Python costs more than
+    merging; runs of other words are merged exactly, one run at a time. Where more than one word in
+    ``RARE`` is not in the lexicon, the runs are so short that the whole text is merged as one.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon | None = None):
-        self._spaced, self._plain = (_Words(vocabulary, lexicon, lead) for lead in (" ", ""))
+        self._vocabulary = vocabulary
+        self._frequent = {word[1:].decode(): ids for word, ids in lexicon.items()} if lexicon else {}
         self._special = {k: np.asarray([v], "<u4").tobytes() for k, v in vocabulary.special.items()}
         self._cut = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
 
@@ -176,10 +152,27 @@ class Encoder:
         return self._segment(text)
 
     def _segment(self, text: str) -> bytes:
-        self._spaced.forget(_REMEMBERED)
-        self._plain.forget(_REMEMBERED // 10)
         words = text.split(" ") if _even(text) else _BOUNDARY.split(text)
-        return self._plain[words[0]] + b"".join(map(self._spaced.__getitem__, words[1:]))
+        found = [None, *map(self._frequent.get, words[1:])]
+        if found.count(None) > len(words) // RARE:
+            return self._merged(words, 0, len(words))
+        parts, start = [], 0
+        for i, packed in enumerate(found):
+            if packed is not None:
+                if start < i:
+                    parts.append(self._merged(words, start, i))
+                parts.append(packed)
+                start = i + 1
+        if start < len(words):
+            parts.append(self._merged(words, start, len(words)))
+        return b"".join(parts)
+
+    def _merged(self, words: list[str], start: int, end: int) -> bytes:
+        text = " " * (start > 0) + " ".join(words[start:end])
+        if self._vocabulary.library:
+            with suppress(ValueError):  # a run of over a million spaces, which the library's pattern gives up on
+                return self._vocabulary.library.encode_to_numpy(text, disallowed_special=()).tobytes()
+        return np.asarray([i for token in _SPLIT.findall(text) for i in self._vocabulary.merge(token.encode())], "<u4").tobytes()
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 20_000) -> list[str]:
@@ -201,7 +194,7 @@ def _vocabulary(text: str) -> Vocabulary:
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str, lexicon: bytes) -> Encoder:
-    """One encoder for the life of a worker, with the words that it remembers from earlier tasks."""
+    """One encoder for the life of a worker."""
     return Encoder(_vocabulary(vocabulary), Lexicon(lexicon))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import mmap
 import struct
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 
@@ -98,3 +98,14 @@ class Lexicon:
         if not self._final[state]:
             return None
         return bytes(self._ids[self._offset[rank]:self._offset[rank + 1]])
+
+    def items(self) -> Iterator[tuple[bytes, bytes]]:
+        """All words in order with their packed ids."""
+        rank, ahead = 0, [(self._root, b"")]
+        while ahead:
+            state, word = ahead.pop()
+            if self._final[state]:
+                yield word, bytes(self._ids[self._offset[rank]:self._offset[rank + 1]])
+                rank += 1
+            arcs = range(self._first[state + 1] - 1, self._first[state] - 1, -1)
+            ahead += [(self._target[arc], word + self._map[self._labels_at + arc:self._labels_at + arc + 1]) for arc in arcs]
