@@ -36,7 +36,8 @@ _RARE_SPACE = re.compile("[" + _SPACES.replace("\t-\r", "\t\v-\r") + "]")
 # The same pattern as the library writes it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 40
-_GROUPS = 64
+# Texts from which the lexicon's words are taken.
+SAMPLE = 5000
 RARE = 8
 
 
@@ -176,15 +177,13 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 20_000) -> list[str]:
-    """About the ``size`` most frequent space-separated words of all texts, from bounded sketches.
+    """The ``size`` most frequent space-separated words of the first ``SAMPLE`` texts that are read.
 
-    Sketches of single tasks are joined in ``_GROUPS`` groups first, so that no task joins them all.
+    The sample decides how fast words are encoded, never how.
     """
-    words = docs.select(F.explode(F.split(F.col(text), " ")).alias("word")).where("length(word) between 1 and 40")
-    parts = words.groupBy(F.spark_partition_id() % _GROUPS).agg(F.expr(f"approx_top_k_accumulate(word, {4 * size})").alias("sketch"))
-    joined = parts.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(sketch, {4 * size})").alias("sketch"))
-    top = joined.select(F.expr(f"approx_top_k_estimate(sketch, {size})").alias("top")).first()
-    return [row["item"] for row in top["top"]] if top else []
+    some = docs.select(F.col(text).alias("text")).where("text is not null").limit(SAMPLE)
+    words = some.select(F.explode(F.split("text", " ")).alias("word")).where("length(word) between 1 and 40")
+    return [r["word"] for r in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 @lru_cache(maxsize=2)
