@@ -8,8 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An ISO-8601 date-time: date, ``T`` or a space, time, optional fraction, optional zone.
-ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?$"
-_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+# ``\z`` also rejects a line break at the end.
+ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)?\z"
+# The same with microseconds at most and a zone written ``Z`` or ``+HH:MM``.
+PLAIN_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+_HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)\z"
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -18,16 +21,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_event_time(c: Column | str) -> Column:
+def parse_event_time(c: Column | str, shape: str = ISO_DATETIME) -> Column:
     """Parse an ISO-8601 string to a timestamp; anything else gives null.
 
     Strings without a zone are read as UTC. Impossible values (month 13, hour 25)
     and other shapes (``yesterday``, epoch seconds, ``08/05/2026 11:02``) give null
-    rather than failing, also under ANSI mode.
+    rather than failing, also under ANSI mode. ``shape`` may narrow what is accepted.
     """
     s = _col(c)
     zoned = F.when(s.rlike(_HAS_ZONE), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.when(s.rlike(ISO_DATETIME), zoned.try_cast("timestamp"))
+    return F.when(s.rlike(shape), zoned.try_cast("timestamp"))
 
 
 def resolve_event_time(c: Column | str | None, now: Column | dt.datetime | None = None) -> Column:

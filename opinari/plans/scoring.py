@@ -16,10 +16,12 @@ from opinari.functions.time import resolve_event_time
 from opinari.operators.naive_bayes import SentimentModel
 from opinari.operators.partitioning import spread
 from opinari.operators.validation import require_text
+from opinari.schemas import TEXT_SCORE
 from opinari.sources.bronze import read_bronze
 from opinari.sources.predictions import (
     prediction_id, prediction_record, read_predictions, replace_predictions,
 )
+from opinari.sources.tables import read_or_empty
 
 DEFAULT_VERSION = "v1.0.0"
 
@@ -76,11 +78,39 @@ def backfill_predictions(spark: SparkSession, bronze_path: str, table_root: str,
     The table then holds batch 0 only: every earlier row, streamed ones included,
     is gone. Returns the eight-field records as read back from the table.
     """
-    records = score_bronze(read_bronze(spark, bronze_path), _model(model, model_path), model_version)
+    return _replace_all(score_bronze(read_bronze(spark, bronze_path), _model(model, model_path), model_version), table_root)
+
+
+def _replace_all(records: DataFrame, table_root: str) -> DataFrame:
     rows = records.withColumns({"batch_seq": F.lit(0).cast("long"),
                                 "id": prediction_id(F.lit(0), F.col("comment_id"))})
     replace_predictions(rows, table_root)
-    return read_predictions(spark, table_root).select(*records.columns)
+    return read_predictions(records.sparkSession, table_root).select(*records.columns)
+
+
+def _stored_scores(spark: SparkSession, scores_root: str, model_version: str) -> DataFrame:
+    return read_or_empty(spark, scores_root, TEXT_SCORE).where(F.col("model_version") == F.lit(model_version))
+
+
+def backfill_reusing_scores(bronze: DataFrame, table_root: str, scores_root: str, model: SentimentModel | None = None,
+                            model_path: str | None = None, model_version: str = DEFAULT_VERSION) -> DataFrame:
+    """Replace the prediction table as :func:`backfill_predictions` does, scoring only texts not scored before.
+
+    ``scores_root`` keeps one score per cleaned text and model version, so a version must name one model
+    for good. A null text shares the score of the empty one. The scores are joined by the text's hash, where
+    adaptive execution splits a text that very many comments share. One job writes the scores at a time.
+    """
+    spark = bronze.sparkSession
+    comments = bronze.select(F.col("id").alias("comment_id"), F.col("texto").alias("text_original"),
+                             clean_text("texto").alias("text_clean"), "ingested_at")
+    text = F.coalesce("text_clean", F.lit(""))
+    keyed = comments.withColumn("text_key", F.sha2(text, 256))
+    unseen = (keyed.select("text_key", text.alias("text_clean")).distinct()
+              .join(_stored_scores(spark, scores_root, model_version), "text_key", "left_anti"))
+    scored = _model(model, model_path).score(unseen, "text_clean").withColumn("model_version", F.lit(model_version))
+    scored.select(*TEXT_SCORE.fieldNames()).write.mode("append").partitionBy("model_version").parquet(scores_root)
+    scores = _stored_scores(spark, scores_root, model_version).drop("model_version")
+    return _replace_all(prediction_record(keyed.join(scores, "text_key"), model_version), table_root)
 
 
 def predict_texts(requests: DataFrame, model: SentimentModel | None = None, model_path: str | None = None,

@@ -41,6 +41,11 @@ PREDICTION_TABLE = T.StructType(
     + [T.StructField("batch_seq", T.LongType())]
 )
 
+# One score per cleaned text (by its hash) and model version, for backfills to reuse.
+TEXT_SCORE = T.StructType([T.StructField("text_key", T.StringType()),
+                           PREDICTION["prediction"], PREDICTION["confidence"], PREDICTION["probabilities"],
+                           PREDICTION["model_version"]])
+
 # Exported prediction documents, as the document store held them (float32 values).
 PREDICTION_DOC = T.StructType([
     T.StructField("doc_id", T.StringType()),

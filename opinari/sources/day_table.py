@@ -16,11 +16,12 @@ import datetime as dt
 from collections.abc import Collection
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from opinari.sources.tables import read_or_empty
+
 DAY = "ingest_date"
 FILE_BYTES = 128 << 20
 
@@ -46,12 +47,7 @@ class DayTable:
 
     def rows(self) -> DataFrame:
         """All rows; none when nothing was written yet."""
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.root)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], self.schema)
+        return read_or_empty(self.spark, self.root, self.schema)
 
     def _days(self, rows: DataFrame) -> set[dt.date | None]:
         """The days of the rows, a number that grows with time and not with the data."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from opinari.functions.time import parse_event_time, utc_date
+from opinari.functions.time import PLAIN_DATETIME, parse_event_time, utc_date
 
 
 def daily_counts_stream(docs: DataFrame) -> DataFrame:
@@ -56,9 +56,9 @@ def windowed_label_counts(scored: DataFrame, event_time: str = "event_time", win
 
 
 def line_event_time(lines: DataFrame, ts_col: str = "ingested_at", fallback_col: str | None = "arrived_at") -> DataFrame:
-    """Add ``event_time``: the line's own time when valid, else its arrival (or processing) time."""
+    """Add ``event_time``: the line's own time when written plainly and valid, else its arrival (or processing) time."""
     fallback = F.col(fallback_col) if fallback_col and fallback_col in lines.columns else F.current_timestamp()
-    return lines.withColumn("event_time", F.coalesce(parse_event_time(ts_col), fallback))
+    return lines.withColumn("event_time", F.coalesce(parse_event_time(ts_col, PLAIN_DATETIME), fallback))
 
 
 def start_window_stats(scored: DataFrame, out_path: str, checkpoint_dir: str, trigger: dict | None = None,

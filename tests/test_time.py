@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from opinari.functions.time import (
     day_range_filter, day_string, iso_timestamp_string, parse_event_time, resolve_event_time, utc_date,
 )
+from opinari.streaming.stats import line_event_time
 
 UTC = dt.timezone.utc
 
@@ -17,6 +18,7 @@ UTC = dt.timezone.utc
     ("2026-05-08T11:02:03+00:00", dt.datetime(2026, 5, 8, 11, 2, 3)),
     ("2026-05-08T11:02:03+02:00", dt.datetime(2026, 5, 8, 9, 2, 3)),
     ("2026-13-08T11:02:03", None),
+    ("2026-05-08T11:02:03Z\n", None),
     ("yesterday", None),
     ("08/05/2026 11:02", None),
     ("1715170000", None),
@@ -31,6 +33,16 @@ def test_parse_event_time(spark, text, expected):
     assert got == want
 
 
+def test_line_times_must_be_written_plainly(spark):
+    arrived = dt.datetime(2026, 5, 8, 12, 0, 0)
+    texts = ["2026-05-08T11:02:03.123456+02:00", "2026-05-08 11:02:03", "2026-05-08T11:02:03.1234567",
+             "2026-05-08T11:02:03+02", "2026-05-08T11:02:03+0200", "2026-05-08T11:02:03\n", "2026-02-30T11:02:03", None]
+    lines = spark.createDataFrame([(i, t, arrived) for i, t in enumerate(texts)], "i int, ingested_at string, arrived_at timestamp")
+    times = line_event_time(lines).orderBy("i")
+    own = [r[0] for r in times.select(F.col("event_time") != F.col("arrived_at")).collect()]
+    assert own == [True, True] + [False] * 6
+
+
 def test_parse_ignores_session_time_zone(spark):
     spark.conf.set("spark.sql.session.timeZone", "America/Bogota")
     try:
