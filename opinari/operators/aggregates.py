@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from opinari.functions.text import split_words
@@ -137,12 +137,9 @@ def word_frequencies(df: DataFrame, text_col: str = "text_clean", pred_col: str
     return w.groupBy("prediction", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def filter_word_cloud(word_rows: DataFrame, min_length: int = 3, drop_stop_words: bool = True) -> DataFrame:
-    """Drop words shorter than ``min_length`` characters and the model's stop words."""
-    cond = F.length("word") >= min_length
-    if drop_stop_words:
-        cond = cond & ~F.lower(F.col("word")).isin(list(stop_words()))
-    return word_rows.filter(cond)
+def word_cloud_word(word: Column) -> Column:
+    """Whether a word has three characters or more and is none of the model's stop words."""
+    return (F.length(word) >= 3) & ~F.lower(word).isin(list(stop_words()))
 
 
 def top_words(df: DataFrame, sentiment: str, top_n: int = 50, text_col: str = "text_clean",
@@ -156,7 +153,7 @@ def top_words(df: DataFrame, sentiment: str, top_n: int = 50, text_col: str = "t
         raise ValueError("top_n must be at least 0")
     rows = words(df.filter(F.col(pred_col) == F.lit(sentiment)).select(text_col), text_col)
     if filtered:
-        rows = filter_word_cloud(rows)
+        rows = rows.where(word_cloud_word(F.col("word")))
     counts = rows.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     return counts.orderBy(F.desc("count"), F.asc("word")).limit(top_n)
 

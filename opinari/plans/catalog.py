@@ -201,6 +201,16 @@ def trending_words(spark: SparkSession, tables_dir: str, out_path: str | None =
     return word_trends.trending_words(word_trends.read_daily_word_counts(spark, path))
 
 
+def comment_topics(spark: SparkSession, tables_dir: str, summary_path: str | None = None) -> DataFrame:
+    """``doc_id, topic`` of every stored comment; a summary of each topic goes to a table in ``summary_path``."""
+    from opinari.plans import topics
+    docs = prediction_docs(spark, tables_dir)
+    model = topics.TopicModel.fit(docs)
+    assigned = model.assign(docs.select("doc_id", "text_clean", "prediction"))
+    topics.topic_summary(assigned, model).write.mode("overwrite").parquet(summary_path or scratch_path(spark, "topics"))
+    return assigned.select("doc_id", "topic")
+
+
 def remove_retried_batches(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Store the predictions by day, delete batches that a retry stored twice and correct the daily counts."""
     from opinari.plans import retries

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from opinari.functions.time import as_date, utc_date
-from opinari.operators.aggregates import filter_word_cloud, words
+from opinari.operators.aggregates import word_cloud_word, words
 
 LEAST, TOP = 5, 20
 
@@ -18,7 +18,7 @@ LEAST, TOP = 5, 20
 def daily_word_counts(docs: DataFrame) -> DataFrame:
     """``day, prediction, word, count`` of the words a filtered word cloud counts; documents without a time are left out."""
     days = docs.where("ingested_at is not null").select(utc_date("ingested_at").alias("day"), "prediction", "text_clean")
-    found = filter_word_cloud(words(days, "text_clean", ("day", "prediction")))
+    found = words(days, "text_clean", ("day", "prediction")).where(word_cloud_word(F.col("word")))
     return found.groupBy("day", "prediction", "word").agg(F.count("*").alias("count"))
 
 
