@@ -25,6 +25,10 @@ def _parser() -> argparse.ArgumentParser:
     s.add_argument("csv_path")
     s.add_argument("bronze_path")
     s.add_argument("--seed", type=int, default=42)
+    s.add_argument("--single-line", action="store_true",
+                   help="no field holds a line break: large files are split and read by many tasks")
+    s.add_argument("--append", action="store_true",
+                   help="add the files that are new; stored comments keep their ids, copies of files are skipped")
 
     s = sub.add_parser("train", help="bronze -> model and metrics")
     s.add_argument("bronze_path")
@@ -82,7 +86,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         if args.job == "ingest":
             from opinari.plans.ingest import ingest_bronze
-            print(ingest_bronze(spark, args.csv_path, args.bronze_path, seed=args.seed).count(), "rows")
+            from opinari.plans.new_exports import ingest_new_exports
+            ingest = ingest_new_exports if args.append else ingest_bronze
+            print(ingest(spark, args.csv_path, args.bronze_path, seed=args.seed, multi_line=not args.single_line).count(), "rows")
         elif args.job == "train":
             from opinari.plans.training import train_model
             train_model(spark, args.bronze_path, args.model_root, args.model_version).metrics.show(truncate=False)

@@ -68,3 +68,14 @@ def dashboard(spark: SparkSession, table_root: str) -> DataFrame:
     columns = ["kind", "prediction", "word", "count"]
     return (labels.withColumns({"kind": F.lit("distribution"), "word": F.lit(None).cast("string")}).select(columns)
             .unionByName(word_frequencies(spark, table_root).withColumn("kind", F.lit("word")).select(columns)))
+
+
+def refresh_dashboard(spark: SparkSession, table_root: str, out: str, newest: int = 50) -> DataFrame:
+    """Write all that the dashboard shows under ``out`` and return its counts.
+
+    ``counts`` holds rows and words per label, ``days`` the predictions per UTC day and ``latest`` the newest ones.
+    """
+    dashboard(spark, table_root).write.mode("overwrite").parquet(f"{out}/counts")
+    aggregates.daily_trend(stored(spark, table_root)).write.mode("overwrite").parquet(f"{out}/days")
+    list_predictions(spark, table_root, limit=newest).write.mode("overwrite").parquet(f"{out}/latest")
+    return spark.read.parquet(f"{out}/counts")

@@ -33,3 +33,13 @@ def test_query_writes_a_job_result(tmp_path, sf0001):
     rows = [json.loads(line) for f in out.glob("part-*.json") for line in f.read_text().splitlines()]
     trend = sum(r["count"] for r in rows if r["kind"] == "trend")
     assert trend == sum(r["count"] for r in rows if r["kind"] == "distribution") > 0
+
+
+def test_ingest_splits_single_line_files_and_appends_new_ones(tmp_path):
+    drop = tmp_path / "drop"
+    drop.mkdir()
+    for name, counted in (("a.csv", "2 rows"), ("b.csv", "4 rows")):
+        (drop / name).write_text(f"texto,etiqueta\nuno {name},positivo\ndos,negativo\n", encoding="utf-8")
+        res = _run("--master", "local[2]", "ingest", str(drop), str(tmp_path / "bronze"), "--single-line", "--append")
+        assert res.returncode == 0, res.stderr[-2000:]
+        assert counted in res.stdout

@@ -38,6 +38,11 @@ def test_streamed_lines_are_listed_and_counted(spark, tmp_path, model):
     assert board == {("distribution", "positivo", None): 2, ("distribution", "negativo", None): 1,
                      ("word", "positivo", "great"): 3, ("word", "positivo", "fun"): 1,
                      ("word", "negativo", "bad"): 1, ("word", "negativo", "awful"): 1}
+    shown = live.refresh_dashboard(spark, table, str(tmp_path / "board"), newest=2)
+    assert {(r["kind"], r["prediction"], r["word"]): r["count"] for r in shown.collect()} == board
+    assert [r["count"] for r in spark.read.parquet(str(tmp_path / "board" / "days")).collect()] == [3]
+    latest = [r["doc_id"] for r in spark.read.parquet(str(tmp_path / "board" / "latest")).collect()]
+    assert sorted(latest) == sorted(r["doc_id"] for r in live.stored(spark, table).collect())[1:]
     texts = [json.loads(r["json"])["text_original"] for r in live.predictions_json(spark, table).collect()]
     assert sorted(texts) == ["bad awful", "great fun", "great great"]
 
