@@ -95,7 +95,9 @@ def _slots(bins: DataFrame, block_words: int, n_shards: int) -> DataFrame:
         "_rest": F.expr("cast(round(target) as long) % source_size")})
     numbered = sized.withColumns({"_from": F.expr(f"(_bin_start + {block_words - 1}) div {block_words}"),
                                   "_to": F.expr(f"(_bin_start + _bin_words + {block_words - 1}) div {block_words} - 1")})
-    each = (numbered.where("_to >= _from").withColumn("_number", F.explode(F.sequence("_from", "_to")))
+    # A bin is one short row here but many slots below, so bins are spread over tasks first.
+    n_tasks = int(bins.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    each = (numbered.where("_to >= _from").repartition(n_tasks, "_source", "_bin").withColumn("_number", F.explode(F.sequence("_from", "_to")))
             .withColumn("_pass", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS))))
             .where(f"_pass < _passes or _pass = _passes and _number * {block_words} < _rest"))
     cut = F.when(F.col("_pass") == F.col("_passes"), F.col("_rest") - F.col("_number") * block_words)
