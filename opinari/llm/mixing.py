@@ -141,7 +141,8 @@ def mix(docs: DataFrame, block_words: int = BLOCK_WORDS, with_text: bool = False
     pieces = pieces.withColumns({"_skip": begin - F.col("_block") * block_words, "_length": F.greatest(end - begin, F.lit(0))})
     slots = _slots(bins, block_words, max(1, n_docs // SHARD_SLOTS))
     taken = F.when(F.col("_limit") > F.col("_skip"), F.least("_length", F.col("_limit") - F.col("_skip")))
-    mixed = (pieces.join(slots, ["_source", "_block"], "left").withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long")))
+    # Slots come from exploded bins, whose size says nothing of theirs: without the hint all of them could be broadcast.
+    mixed = (pieces.join(slots.hint("merge"), ["_source", "_block"], "left").withColumn("taken", F.coalesce(taken, F.lit(0)).cast("long")))
     if with_text:
         part = F.call_function("regexp_extract", F.col("_piece"),
                                F.concat(F.lit(rf"\A{words}{{"), F.col("taken"), F.lit("}")), F.lit(0))

@@ -305,3 +305,11 @@ def test_pipeline(spark, request, which):
     found = corpus_pipeline.run(spark, request.getfixturevalue(which)).collect()
     assert all(r.n_tokens == len(r.ids) // 4 > 0 for r in found)
     assert bool(found) == (which != "empty")
+
+
+def test_slots_of_a_mix_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, "a b c d " * 50, f"s{i % 3}") for i in range(100)], "doc_id long, text string, source string")
+    mixed = mixing.mix(docs)
+    assert mixed.collect()
+    joins = [line for line in mixed._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_block" in line]
+    assert joins and not any("BroadcastHashJoin" in line for line in joins)
