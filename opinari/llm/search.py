@@ -190,6 +190,17 @@ def build_index(docs: DataFrame, text: str = "text", key: str = "doc_id", larges
     return docs.select(key, text).mapInArrow(run, schema), int(with_terms), int(all_terms)
 
 
+def store_index(index: DataFrame, path: str) -> DataFrame:
+    """Write an index to Parquet and read it back.
+
+    Every range is a row group of its own: rows are megabytes large, and writers and readers hold a whole row
+    group in memory, which by default takes in a hundred rows at least. Statistics would keep copies of whole rows.
+    """
+    options = {"compression": "zstd", "parquet.block.row.count.limit": 1, "parquet.column.statistics.enabled": False}
+    index.write.options(**options).parquet(path)
+    return index.sparkSession.read.parquet(path)
+
+
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, pa.Scalar]]:
     """The ranges of an index one by one, as views of the batches that hold them."""
     for batch in batches:
@@ -282,7 +293,6 @@ def _best(index: DataFrame, with_terms: int, items: pa.Table, kind: str, k: int)
 def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best documents for every benchmark item."""
     index, with_terms, _ = build_index(documents(spark, tables_dir))
-    path = scratch_path(spark, "search-index")
-    index.write.option("compression", "zstd").parquet(path)
+    stored = store_index(index, scratch_path(spark, "search-index"))
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    return search(spark.read.parquet(path), with_terms, items).withColumnRenamed("document", "doc_id")
+    return search(stored, with_terms, items).withColumnRenamed("document", "doc_id")

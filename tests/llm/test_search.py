@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from opinari.llm import search
@@ -61,3 +62,14 @@ def test_nothing_to_search_or_to_search_for(spark):
     for some, wanted in ((docs.limit(0), items), (docs, items.limit(0)), (docs.where("doc_id = 2001"), items)):
         index, with_terms, _ = search.build_index(some)
         assert search.search(index, with_terms, wanted).isEmpty()
+
+
+def test_a_stored_index_is_read_range_by_range(spark, tmp_path):
+    docs = spark.createDataFrame(TEXTS, "doc_id long, text string").coalesce(1)
+    index, with_terms, _ = search.build_index(docs, largest=16)
+    stored = search.store_index(index, str(tmp_path / "index"))
+    files = [pq.ParquetFile(path).metadata for path in (tmp_path / "index").glob("*.parquet")]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert len(groups) > 20 and set(groups) == {1}
+    got = search.search(stored, with_terms, spark.createDataFrame(ITEMS, "item_id int, text string"), 10)
+    assert sorted(map(tuple, got.select("item_id", "rank", "document", "score").collect()), key=str) == scored(TEXTS, ITEMS, 10)
