@@ -69,3 +69,17 @@ def test_texts_without_words_have_no_topic(spark):
         assigned = model.assign(rows)
         assert all(r["topic"] is None for r in assigned.collect())
         assert topic_summary(assigned, model).count() == 0
+
+
+def test_more_groupings_take_no_more_passes(spark):
+    words = ["playa", "sol", "mar", "tren", "bus", "avion", "queso", "pan"]
+    texts = [(f"{a} {b} {c}",) for a in words for b in words for c in words]
+    docs = spark.createDataFrame(texts, "text_clean string").coalesce(2)
+    spark.sparkContext.setJobGroup("groupings", "ten groupings")
+    try:
+        model = TopicModel.fit(docs, topics=4, restarts=10)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.typical_words()) == 4
+    # Ten groupings one after another would need several times as many.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("groupings")) < 80
