@@ -10,14 +10,17 @@ letters as their base letters.
 
 from __future__ import annotations
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that survive cleaning, and the white-space subset of them.
-_NOT_KEPT = r"[^A-Za-z0-9_ \t\n\x0B\f\r]"
-_WHITE_RUN = r"[ \t\n\x0B\f\r]+"
+# Runs of characters that cleaning deletes. The kept ones are listed one by one, since Java looks
+# such a class up in a table but tries the ranges of another one after the other.
+_NOT_KEPT = f"[^{string.ascii_letters}{string.digits}_ \\t\\n\\x0B\\f\\r]+"
+# White space that is not one plain space already, so that most texts are only read.
+_WHITE_RUN = r"[\t\n\x0B\f\r][ \t\n\x0B\f\r]*| [ \t\n\x0B\f\r]+"
 # Unicode white space (the six control spaces, next-line, every space separator such as
 # the no-break space, line and paragraph separators), for stripping submitted texts at both ends.
 _EDGE_SPACE_CLASS = r"[\t\n\x0B\f\r \x{85}\p{Z}]"

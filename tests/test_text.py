@@ -1,6 +1,9 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from opinari.functions import text as patterns
 from opinari.functions.text import (
     ACCENTED_LETTERS, BASE_LETTERS, clean_text, clean_text_adhoc, clean_text_folded, split_words, strip_text,
 )
@@ -75,3 +78,9 @@ def test_split_words_keeps_empty_pieces(spark):
     df = spark.createDataFrame([(" a  b ",), ("",)], "t string")
     got = [r["w"] for r in df.select(split_words("t").alias("w")).collect()]
     assert got == [["", "a", "", "b", ""], [""]]
+
+
+def test_cleaning_replaces_only_what_changes():
+    assert re.findall(patterns._WHITE_RUN, "plain text of words") == []
+    assert re.findall(patterns._WHITE_RUN, "a  b\tc \n d") == ["  ", "\t", " \n "]
+    assert re.findall(patterns._NOT_KEPT, "well...! a_b") == ["...!"]
