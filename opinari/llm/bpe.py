@@ -12,7 +12,6 @@ import heapq
 import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
 from contextlib import suppress
 from functools import cached_property, lru_cache
@@ -37,8 +36,6 @@ _RARE_SPACE = re.compile("[" + _SPACES.replace("\t-\r", "\t\v-\r") + "]")
 # The same pattern as the library writes it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = 1 << 40
-# Texts from which the lexicon's words are taken.
-SAMPLE = 2000
 RARE = 8
 
 
@@ -178,13 +175,9 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text: str = "text", size: int = 20_000) -> list[str]:
-    """The ``size`` most frequent space-separated words of the first ``SAMPLE`` texts, for which few files are read.
-
-    The sample decides how fast words are encoded, never how.
-    """
-    some = docs.select(text).where(F.col(text).isNotNull()).limit(SAMPLE).collect()
-    counts = Counter(word for row in some for word in row[0].split(" ") if 0 < len(word) <= 40)
-    return [word for word, _ in counts.most_common(size)]
+    """The ``size`` most frequent space-separated words of all texts, equally frequent ones in order."""
+    words = docs.select(F.explode(F.split(text, " ")).alias("word")).where("length(word) between 1 and 40")
+    return [row["word"] for row in words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
 @lru_cache(maxsize=2)

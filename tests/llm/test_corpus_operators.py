@@ -313,3 +313,9 @@ def test_slots_of_a_mix_are_not_broadcast(spark):
     assert mixed.collect()
     joins = [line for line in mixed._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_block" in line]
     assert joins and not any("BroadcastHashJoin" in line for line in joins)
+
+
+def test_lexicon_counts_the_words_of_all_texts(spark):
+    texts = spark.range(3000, numPartitions=1).selectExpr("if(id < 2500, 'early words', 'late late late late late late  late') AS text")
+    texts = texts.unionByName(spark.createDataFrame([(None,), ("",)], "text string"))
+    assert bpe.frequent_words(texts, size=2) == ["late", "early"]
