@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from opinari.llm.lexicon import Lexicon, compile_lexicon
-from opinari.llm.texts import documents, each, per_text
+from opinari.llm.texts import documents, each, per_text, row_slices
 
 # White space as the split pattern of the vocabulary understands it, without the space.
 _SPACES = "\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -185,12 +185,25 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+@lru_cache(maxsize=1)
+def _spelling(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All that decoding needs, so that a worker that only decodes keeps no merges."""
+    return Vocabulary(text).spelling
+
+
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: str, lexicon: bytes) -> Encoder:
     """One encoder for the life of a worker."""
     return Encoder(_vocabulary(vocabulary), Lexicon(lexicon))
 
 
+def _cut(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A few megabytes of rows at a time, so that results leave a worker before the next ones are made."""
+    for array in arrays:
+        for start, length in row_slices(array):
+            yield array.slice(start, length)
+
+
 def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids",
            lexicon_size: int = 20_000) -> DataFrame:
     """Add the packed token ids of every whole text (null or empty: no ids).
@@ -205,7 +218,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary, compile_lexicon(entries)))
 
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return each(arrays, per_text(_encoder(*shared.value), pa.binary()))
+        return each(_cut(arrays), per_text(_encoder(*shared.value), pa.binary()))
 
     return docs.withColumn(ids, _udf(run, "binary")(F.col(text)))
 
@@ -213,7 +226,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text", ids: str = "ids
 def decode(tokens: Column, vocabulary: str) -> Column:
     """The text of packed token ids, special tokens included; bytes that are no UTF-8 become U+FFFD."""
     def run(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        letters, first, size = _vocabulary(vocabulary).spelling
+        letters, first, size = _spelling(vocabulary)
 
         def text_of(packed: bytes | str) -> str:
             ids = np.frombuffer(packed or b"", "<u4")
@@ -221,7 +234,7 @@ def decode(tokens: Column, vocabulary: str) -> Column:
             ends = np.cumsum(lengths)
             at = np.repeat(first[ids] - ends + lengths, lengths) + np.arange(lengths.sum())
             return letters[at].tobytes().decode("utf-8", "replace")
-        return each(arrays, per_text(text_of, pa.string()))
+        return each(_cut(arrays), per_text(text_of, pa.string()))
 
     return _udf(run, "string")(tokens)
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -319,3 +320,8 @@ def test_lexicon_counts_the_words_of_all_texts(spark):
     texts = spark.range(3000, numPartitions=1).selectExpr("if(id < 2500, 'early words', 'late late late late late late  late') AS text")
     texts = texts.unionByName(spark.createDataFrame([(None,), ("",)], "text string"))
     assert bpe.frequent_words(texts, size=2) == ["late", "early"]
+
+
+def test_workers_encode_large_batches_in_pieces():
+    texts = pa.array(["a" * (3 << 20), None, "b" * (3 << 20)])
+    assert [part.to_pylist() for part in bpe._cut([texts, texts[:0]])] == [texts[:2].to_pylist(), texts[2:].to_pylist()]
